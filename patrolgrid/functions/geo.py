@@ -74,3 +74,34 @@ def utm_easting_northing(lon, lat, zone: int = 16) -> tuple[Column, Column]:
         F.when(missing, none).otherwise(easting + F.lit(0.0)),
         F.when(missing, none).otherwise(northing + F.lit(0.0)),
     )
+
+
+def with_utm(df, lon: str, lat: str, easting: str, northing: str, zone: int = 16):
+    """Add UTM easting/northing columns, computing each intermediate term once.
+
+    The series refers to the conformal latitude and longitude terms many times;
+    staging them as columns keeps every generated expression small, so the
+    projection stays inside whole-stage code generation.
+    """
+    e, big_a, alpha = _series_constants(WGS84_A, WGS84_INV_F)
+    lon_c, lat_c = F.col(lon), F.col(lat)
+    staged = df.withColumns({
+        "_utm_lam": F.radians(lon_c - F.lit(utm_central_meridian(zone))),
+        "_utm_sin_phi": F.sin(F.radians(lat_c)),
+    }).withColumn(
+        "_utm_t", F.sinh(F.atanh(F.col("_utm_sin_phi")) - F.lit(e) * F.atanh(F.lit(e) * F.col("_utm_sin_phi")))
+    ).withColumn("_utm_cos_lam", F.cos(F.col("_utm_lam"))).withColumns({
+        "_utm_xi": F.atan2(F.col("_utm_t"), F.col("_utm_cos_lam")),
+        "_utm_eta": F.asinh(F.sin(F.col("_utm_lam")) / F.sqrt(F.col("_utm_t") ** 2 + F.col("_utm_cos_lam") ** 2)),
+    })
+    xi, eta = F.col("_utm_xi"), F.col("_utm_eta")
+    for j, a_j in enumerate(alpha, start=1):
+        xi = xi + F.lit(a_j) * F.sin(F.lit(2.0 * j) * F.col("_utm_xi")) * F.cosh(F.lit(2.0 * j) * F.col("_utm_eta"))
+        eta = eta + F.lit(a_j) * F.cos(F.lit(2.0 * j) * F.col("_utm_xi")) * F.sinh(F.lit(2.0 * j) * F.col("_utm_eta"))
+    missing = lon_c.isNull() | lat_c.isNull()
+    none = F.lit(None).cast("double")
+    out = staged.withColumns({
+        easting: F.when(missing, none).otherwise(F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * big_a) * eta + F.lit(0.0)),
+        northing: F.when(missing, none).otherwise(F.lit(UTM_FALSE_NORTHING) + F.lit(UTM_K0 * big_a) * xi + F.lit(0.0)),
+    })
+    return out.drop("_utm_lam", "_utm_sin_phi", "_utm_t", "_utm_cos_lam", "_utm_xi", "_utm_eta")

@@ -12,8 +12,7 @@ included). Each feature is one-dimensional, so neighbours are found with
 ``lag``/``lead`` in value order, and m_i is a difference of running counts at
 the two interval ends. Features are scaled to unit deviation and given a tiny
 seeded jitter so that tied values (one-hot columns are all ties) are ordered.
-All features are processed together in long form: one shuffle, one sort per
-(feature, label) and per feature.
+All features are processed together in long form, split into value buckets.
 """
 
 from __future__ import annotations
@@ -39,14 +38,23 @@ def _long(df: DataFrame, features: Sequence[str], label: str, row_key: str) -> D
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], label: str, k: int = 3,
-                       seed: int = 42, jitter: float = 1e-10) -> DataFrame:
-    """(feature, mi) in nats for each feature against a discrete label."""
-    keyed = df.withColumn("_rk", F.monotonically_increasing_id())
+                       seed: int = 42, jitter: float = 1e-10, buckets: int | None = None,
+                       rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """(feature, mi) in nats for each feature against a discrete label.
+
+    Values of each feature are cut into ``buckets`` ranges at approximate
+    quantiles, so the sorted work is spread over features x buckets tasks:
+
+    * same-label neighbours: each (feature, label, bucket) also receives, as halo
+      rows, the k nearest same-label rows below and above its range (the top/bottom
+      k of the other buckets: a table bounded by features x labels x buckets x k);
+    * strict-radius counts: the count of rows below a value is the bucket's offset
+      (prefix sums over bucket totals) plus a running count inside the bucket.
+    """
     from patrolgrid.session import materialize
 
-    keyed = materialize(keyed)
+    keyed = materialize(df.withColumn("_rk", F.monotonically_increasing_id()))
     long = _long(keyed, features, label, "_rk").where(F.col("x").isNotNull() & F.col("_y").isNotNull())
-    # scale each feature to unit (population) deviation, then jitter
     st = long.groupBy("feature").agg(F.stddev_pop("x").alias("_sd"))
     scaled = long.join(F.broadcast(st), "feature").withColumn(
         "x", F.when(F.col("_sd") > 0, F.col("x") / F.col("_sd")).otherwise(F.col("x"))
@@ -62,34 +70,90 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str, k: in
     # label sizes; single-row labels are left out
     sizes = pts.groupBy("feature", "_y").agg(F.count(F.lit(1)).alias("_ny"))
     pts = pts.join(sizes, ["feature", "_y"]).where(F.col("_ny") > 1).withColumn(
-        "_k", F.least(F.lit(k), F.col("_ny") - 1)
+        "_k", F.least(F.lit(k), F.col("_ny") - 1).cast("int")
+    )
+    # bucket edges at approximate quantiles (a bounded sketch per feature)
+    if buckets is None:
+        n = keyed.count()
+        buckets = int(min(4096, max(16, -(-n // rows_per_bucket))))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = pts.groupBy("feature").agg(
+        F.percentile_approx("x", probs, max(10000, 10 * buckets)).alias("_edges")
     )
-    pts = materialize(pts)
-    wl = Window.partitionBy("feature", "_y").orderBy("x", "_rk")
+
+    def bucket_of(v):
+        return F.size(F.filter(F.col("_edges"), lambda e: e < v))
+
+    pts = materialize(pts.join(F.broadcast(edges), "feature").withColumn("_b", bucket_of(F.col("x"))))
+
+    # halo rows: the k nearest same-label rows below and above each bucket. Each
+    # bucket contributes its k largest and k smallest rows; in that short list,
+    # sorted by value, the k rows just before a bucket's first entry are the k
+    # largest of all lower buckets (and symmetrically above). The list has at most
+    # 2k rows per bucket, so its sort is bounded by the bucket count, not the data.
+    wt = Window.partitionBy("feature", "_y", "_b")
+    ends = pts.select(
+        "feature", "_y", "_b", "x", "_rk",
+        F.row_number().over(wt.orderBy(F.col("x").desc(), F.col("_rk").desc())).alias("_top"),
+        F.row_number().over(wt.orderBy("x", "_rk")).alias("_bot"),
+    ).where((F.col("_top") <= k) | (F.col("_bot") <= k))
+    ends = materialize(ends)
+    wlist = Window.partitionBy("feature", "_y").orderBy("x", "_rk")
+    row = F.struct(F.col("x").alias("x"), F.col("_rk").alias("_rk"))
+
+    def halo(part, step):
+        lst = ends.where(part)
+        nb = F.lag if step < 0 else F.lead
+        edge = lst.withColumn("_nb_b", nb("_b", 1).over(wlist)).withColumn(
+            "_near", F.array(*[nb(row, j).over(wlist) for j in range(1, k + 1)])
+        ).where(F.col("_nb_b").isNull() | (F.col("_nb_b") != F.col("_b")))
+        return edge.select("feature", "_y", "_b", F.explode("_near").alias("_h")).where(
+            F.col("_h").isNotNull()
+        ).select("feature", "_y", "_b", F.col("_h.x").alias("x"), F.col("_h._rk").alias("_rk"),
+                 F.lit(True).alias("_halo"))
+
+    below = halo(F.col("_top") <= k, -1)
+    above = halo(F.col("_bot") <= k, 1)
+    own = pts.select("feature", "_y", "_b", "x", "_rk", F.lit(False).alias("_halo"))
+    extended = own.unionByName(below).unionByName(above)
+    wl = Window.partitionBy("feature", "_y", "_b").orderBy("x", "_rk")
     sides = []
     for j in range(1, k + 1):
         sides.append(F.struct((F.col("x") - F.lag("x", j).over(wl)).alias("d"), F.lit(-1).alias("s"),
                               F.lag("x", j).over(wl).alias("v")))
         sides.append(F.struct((F.lead("x", j).over(wl) - F.col("x")).alias("d"), F.lit(1).alias("s"),
                               F.lead("x", j).over(wl).alias("v")))
-    with_r = pts.withColumn("_cands", F.array_sort(F.filter(F.array(*sides), lambda s: s["d"].isNotNull())))
-    kth = F.element_at(F.col("_cands"), F.col("_k").cast("int"))
-    with_r = with_r.withColumn("_kth", kth).select(
-        "feature", "_rk", "_y", "x", "_k", "_ny",
+    cands = extended.withColumn(
+        "_cands", F.array_sort(F.filter(F.array(*sides), lambda c: c["d"].isNotNull()))
+    ).where(~F.col("_halo")).select("feature", "_rk", "_cands")
+    with_r = pts.join(cands, ["feature", "_rk"]).withColumn(
+        "_kth", F.element_at(F.col("_cands"), F.col("_k"))
+    ).select(
+        "feature", "_rk", "_y", "x", "_k", "_ny", "_edges",
         F.col("_kth.d").alias("_r"),
         # interval ends: the neighbour's own value on its side, x -/+ r on the other
         F.when(F.col("_kth.s") < 0, F.col("_kth.v")).otherwise(F.col("x") - F.col("_kth.d")).alias("_a"),
-        F.when(F.col("_kth.s") > 0, F.col("_kth.v")).otherwise(F.col("x") + F.col("_kth.d")).alias("_b"),
+        F.when(F.col("_kth.s") > 0, F.col("_kth.v")).otherwise(F.col("x") + F.col("_kth.d")).alias("_bnd"),
     )
     with_r = materialize(with_r)
     # running counts: data points (t = 0), "count < b" probes (t = -1), "count <= a" probes (t = 1)
     events = (
-        with_r.select("feature", "_rk", F.col("x").alias("v"), F.lit(0).alias("t"))
-        .unionByName(with_r.select("feature", "_rk", F.col("_b").alias("v"), F.lit(-1).alias("t")))
-        .unionByName(with_r.select("feature", "_rk", F.col("_a").alias("v"), F.lit(1).alias("t")))
+        with_r.select("feature", "_rk", "_edges", F.col("x").alias("v"), F.lit(0).alias("t"))
+        .unionByName(with_r.select("feature", "_rk", "_edges", F.col("_bnd").alias("v"), F.lit(-1).alias("t")))
+        .unionByName(with_r.select("feature", "_rk", "_edges", F.col("_a").alias("v"), F.lit(1).alias("t")))
+        .withColumn("_eb", bucket_of(F.col("v")))
+        .drop("_edges")
+    )
+    totals = events.groupBy("feature", "_eb").agg(F.count_if(F.col("t") == 0).alias("_bc"))
+    wo = Window.partitionBy("feature").orderBy("_eb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("feature", "_eb", F.coalesce(F.sum("_bc").over(wo), F.lit(0)).alias("_off"))
+    wf = Window.partitionBy("feature", "_eb").orderBy("v", "t", "_rk").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (
+        events.withColumn("_c", F.sum(F.when(F.col("t") == 0, 1).otherwise(0)).over(wf))
+        .where("t != 0")
+        .join(offsets, ["feature", "_eb"], "left")
+        .withColumn("_c", F.col("_c") + F.coalesce(F.col("_off"), F.lit(0)))
     )
-    wf = Window.partitionBy("feature").orderBy("v", "t", "_rk").rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.withColumn("_c", F.sum(F.when(F.col("t") == 0, 1).otherwise(0)).over(wf)).where("t != 0")
     m = counted.groupBy("feature", "_rk").agg(
         (F.max(F.when(F.col("t") == -1, F.col("_c"))) - F.max(F.when(F.col("t") == 1, F.col("_c")))).alias("_m")
     )

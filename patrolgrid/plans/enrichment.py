@@ -12,9 +12,9 @@ from patrolgrid.functions import (
     parse_event_time,
     parse_flag,
     season,
-    utm_easting_northing,
     weekday_monday0,
 )
+from patrolgrid.functions.geo import with_utm
 from patrolgrid.operators.nearest import nearest_facility
 from patrolgrid.operators.versions import current_reports
 from patrolgrid.sources import tables
@@ -121,8 +121,7 @@ def project_reports_to_utm(reports: DataFrame, zone: int = 16) -> DataFrame:
         coerce_double("longitude").alias("_lon"),
         coerce_double("latitude").alias("_lat"),
     )
-    e, n = utm_easting_northing("_lon", "_lat", zone)
-    return cur.select("id", e.alias("easting"), n.alias("northing"))
+    return with_utm(cur, "_lon", "_lat", "easting", "northing", zone).select("id", "easting", "northing")
 
 
 def nearest_station_by_lonlat(reports: DataFrame, stations: DataFrame, zone: int = 16) -> DataFrame:
@@ -132,12 +131,14 @@ def nearest_station_by_lonlat(reports: DataFrame, stations: DataFrame, zone: int
     projection so distances are in metres.
     """
     pts = project_reports_to_utm(reports, zone)
-    se, sn = utm_easting_northing(
-        F.nanvl(F.col("longitude"), F.lit(None).cast("double")),
-        F.nanvl(F.col("latitude"), F.lit(None).cast("double")),
-        zone,
+    st = with_utm(
+        stations.select(
+            "district", "district_name",
+            F.nanvl(F.col("longitude"), F.lit(None).cast("double")).alias("_lon"),
+            F.nanvl(F.col("latitude"), F.lit(None).cast("double")).alias("_lat"),
+        ),
+        "_lon", "_lat", "_e", "_n", zone,
     )
-    st = stations.select("district", "district_name", se.alias("_e"), sn.alias("_n"))
     return nearest_facility(
         pts,
         st,

@@ -210,3 +210,13 @@ def test_correlation_constant_gives_null(spark):
     with_null = df.union(spark.createDataFrame([(None, 1.0, 5.0)], df.schema))
     got2 = {(r[0], r[1]): r[2] for r in selection.correlation_pairs(with_null, ["a", "b"]).collect()}
     assert abs(got2[("a", "b")] - got[("a", "b")]) < 1e-12
+
+
+def test_mutual_information_independent_of_bucket_count(spark):
+    rng = np.random.default_rng(4)
+    y = rng.random(2000) < 0.3
+    pdf = pd.DataFrame({"x": rng.normal(size=2000) + y, "t": (rng.random(2000) < 0.5).astype(float), "y": y})
+    df = spark.createDataFrame(pdf)
+    a = {r["feature"]: r["mi"] for r in selection.mutual_information(df, ["x", "t"], "y", buckets=2).collect()}
+    b = {r["feature"]: r["mi"] for r in selection.mutual_information(df, ["x", "t"], "y", buckets=97).collect()}
+    assert abs(a["x"] - b["x"]) < 1e-12 and abs(a["t"] - b["t"]) < 1e-12
