@@ -1,16 +1,19 @@
 """k nearest neighbours within one table (Euclidean over feature columns).
 
-Exact search without comparing all pairs: a multi-resolution grid over the
-``grid_dims`` widest features. At width w every row is copied to the 3^g cells
-around its own; a query row meets only the rows of its neighbourhood. If its
-k-th nearest candidate lies within w, no row outside the neighbourhood can be
-closer (it differs by more than w in a grid coordinate), so the answer is exact.
-Rows not yet settled retry with a doubled width; dense regions settle at small
-widths, and only sparse rows ever see large neighbourhoods. Once the width spans
-the data every remaining row sees every row, which settles it.
-
-The approximate variant stops refining after ``levels`` rounds and keeps the best
-candidates found, continuing only for rows that have none.
+Both searches use a grid over the ``grid_dims`` widest features; a row meets
+only rows of nearby cells, never the whole table.
+
+Exact search runs in two passes. First, from fine to coarse widths, every row
+looks at the 3^g cells around its own until it has k candidates; the k-th
+candidate distance r is an upper bound on its true k-th distance, and dense
+regions settle at fine widths. Second, each row searches the box x +/- r in the
+grid coordinates: every true neighbour lies inside it (a row outside differs by
+more than r in some coordinate), so the k best rows in the box, ties by key,
+are exact. Rows are copied only to the cells their own box covers.
+
+The approximate variant runs the first pass with the stricter stopping rule
+"k-th candidate within the cell width" for ``levels`` rounds and then keeps the
+best candidates found.
 """
 
 from __future__ import annotations
@@ -46,6 +49,8 @@ def nearest_neighbours(df: DataFrame, key: str, features: Sequence[str], k: int,
     at distance 0 and still count."""
     base = materialize(df.select(key, *features))
     n, dims, span = _grid_setup(base, features, grid_dims)
+    if exact:
+        return _exact_two_pass(base, key, features, k, dims, span, n, start_occupancy)
     g = len(dims)
     width = (math.prod(span) * start_occupancy / max(n, 1)) ** (1.0 / g)
     full_width = max(span)
@@ -95,3 +100,80 @@ def nearest_neighbours(df: DataFrame, key: str, features: Sequence[str], k: int,
         F.col("_qk").alias(key), F.col("rank").cast("int"), F.col("_nk").alias("neighbour_" + key),
         F.col("_d").alias("distance"),
     )
+
+
+def _exact_two_pass(base: DataFrame, key: str, features: Sequence[str], k: int, dims, span, n: int,
+                    start_occupancy: float) -> DataFrame:
+    g = len(dims)
+    feats = list(features)
+    offsets = list(itertools.product((-1, 0, 1), repeat=g))
+    def distance():
+        return F.sqrt(sum(((F.col(f"_q_{i}") - F.col(f"_n_{i}")) ** 2 for i in range(len(feats))), F.lit(0.0)))
+
+    def query_cols(df):
+        return [F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{i}") for i, c in enumerate(feats)]]
+
+    def cand_cols():
+        return [F.col(key).alias("_nk"), *[F.col(c).alias(f"_n_{i}") for i, c in enumerate(feats)]]
+
+    # pass 1: an upper bound on each row's k-th distance
+    need = min(k, n - 1)
+    if need <= 0:
+        return base.sparkSession.createDataFrame(
+            [], f"{key} {base.schema[key].dataType.simpleString()}, rank int, neighbour_{key} "
+                f"{base.schema[key].dataType.simpleString()}, distance double"
+        )
+    width = (math.prod(span) * start_occupancy / max(n, 1)) ** (1.0 / g) / 2.0
+    full_width = max(span)
+    remaining = base
+    bounds = []
+    while True:
+        w = float(width)
+        covers_all = w >= full_width
+        cells = [F.floor(F.col(d) / F.lit(w)) for d in dims]
+        cand = base.select(*cand_cols(), F.explode(F.array(*[
+            F.struct(*[(cells[j] + F.lit(o[j])).alias(f"_c{j}") for j in range(g)]) for o in offsets
+        ])).alias("_cell")).select("*", *[F.col(f"_cell._c{j}").alias(f"_c{j}") for j in range(g)]).drop("_cell")
+        qry = remaining.select(*query_cols(remaining), *[cells[j].alias(f"_c{j}") for j in range(g)])
+        pairs = qry.join(cand, [f"_c{j}" for j in range(g)]).where(F.col("_qk") != F.col("_nk"))
+        ranked = pairs.select("_qk", distance().alias("_d"), "_nk").withColumn(
+            "_rn", F.row_number().over(Window.partitionBy("_qk").orderBy("_d", "_nk"))
+        ).where(F.col("_rn") <= need)
+        summary = ranked.groupBy("_qk").agg(F.count(F.lit(1)).alias("_found"), F.max("_d").alias("_r"))
+        settled = summary if covers_all else summary.where(F.col("_found") >= need)
+        settled = materialize(settled.select("_qk", "_r"))
+        bounds.append(settled)
+        remaining = materialize(remaining.join(settled.select(F.col("_qk").alias(key)), key, "left_anti"))
+        if covers_all or remaining.isEmpty():
+            break
+        width *= 2.0
+    bound = bounds[0]
+    for b in bounds[1:]:
+        bound = bound.unionByName(b)
+    bound = materialize(bound)
+    # pass 2: every row's box x +/- r, on a grid of the median bound
+    w2 = bound.select(F.percentile_approx("_r", 0.5, 1000)).first()[0] or 0.0
+    w2 = float(w2) if w2 > 0 else max(full_width / 64.0, 1e-9)
+    qry = base.join(bound.withColumnRenamed("_qk", key), key).select(*query_cols(base), "_r", *[
+        F.col(d).alias(f"_g{j}") for j, d in enumerate(dims)
+    ])
+    for j in range(g):
+        lo = F.floor((F.col(f"_g{j}") - F.col("_r")) / F.lit(w2))
+        hi = F.floor((F.col(f"_g{j}") + F.col("_r")) / F.lit(w2))
+        qry = qry.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
+    cand = base.select(*cand_cols(), *[F.floor(F.col(d) / F.lit(w2)).alias(f"_c{j}") for j, d in enumerate(dims)])
+    dim_index = {c: i for i, c in enumerate(feats)}
+    in_box = None
+    for j, d in enumerate(dims):
+        i = dim_index[d]
+        t = F.abs(F.col(f"_q_{i}") - F.col(f"_n_{i}")) <= F.col("_r")
+        in_box = t if in_box is None else in_box & t
+    pairs = qry.join(cand, [f"_c{j}" for j in range(g)]).where((F.col("_qk") != F.col("_nk")) & in_box)
+    near = pairs.select("_qk", "_nk", distance().alias("_d"), "_r").where(F.col("_d") <= F.col("_r"))
+    top = near.withColumn("rank", F.row_number().over(Window.partitionBy("_qk").orderBy("_d", "_nk"))).where(
+        F.col("rank") <= k
+    )
+    return top.select(
+        F.col("_qk").alias(key), F.col("rank").cast("int"), F.col("_nk").alias("neighbour_" + key),
+        F.col("_d").alias("distance"),
+    )
