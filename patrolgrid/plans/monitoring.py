@@ -3,7 +3,7 @@ observed outcomes, and champion/challenger comparison."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolgrid.functions import month_start, utc_date
@@ -387,3 +387,90 @@ SELECT metric, champion_version, challenger_version, champion_value, challenger_
   (SELECT challenger_value - champion_value > 0 FROM s s2 WHERE s2.metric = 'test_mcc') AS promote
 FROM s
 """
+
+
+def outcome_lag_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per UTC week of the request: requests, requests with a known current outcome,
+    their share, and the mean and greatest hours from request to first outcome report.
+
+    Live metrics only cover requests whose outcome has arrived; this says how much
+    of the traffic that is and how stale the newest weeks are.
+    """
+    req = tables.scoring_requests(spark, source).groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    outc = tables.arrest_outcomes(spark, source)
+    first = outc.groupBy("request_id").agg(F.min("resolved_at").alias("_first"))
+    known = current_outcomes_of(outc).where(F.col("arrest").isNotNull()).select("request_id", F.lit(True).alias("_known"))
+    lag_h = (F.unix_micros(F.col("_first")) - F.unix_micros(F.col("received_at"))) / F.lit(3.6e9)
+    joined = req.join(first, "request_id", "left").join(known, "request_id", "left")
+    return joined.groupBy(F.date_trunc("week", utc_date("received_at").cast("timestamp")).cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("with_outcome"),
+        F.avg(lag_h).alias("mean_lag_hours"),
+        F.max(lag_h).alias("max_lag_hours"),
+    ).select("week", "requests", "with_outcome", (F.col("with_outcome") / F.col("requests")).alias("known_share"),
+             "mean_lag_hours", "max_lag_hours")
+
+
+OUTCOME_LAG_REPORT_SQL = """
+WITH r AS (SELECT request_id, min(received_at) AS received_at FROM scoring_requests GROUP BY 1),
+f AS (SELECT request_id, min(resolved_at) AS first_at, arg_max(arrest, resolved_at) AS arrest FROM arrest_outcomes GROUP BY 1)
+SELECT date_trunc('week', (r.received_at AT TIME ZONE 'UTC')::DATE)::DATE AS week, count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE f.arrest IS NOT NULL)::BIGINT AS with_outcome,
+  avg(epoch_us(f.first_at) - epoch_us(r.received_at)) / 3.6e9 AS mean_lag_hours,
+  max(epoch_us(f.first_at) - epoch_us(r.received_at)) / 3.6e9 AS max_lag_hours
+FROM r LEFT JOIN f USING (request_id) GROUP BY 1
+"""
+OUTCOME_LAG_REPORT_SQL = f"""
+SELECT week, requests, with_outcome, with_outcome / requests AS known_share, mean_lag_hours, max_lag_hours
+FROM ({OUTCOME_LAG_REPORT_SQL})
+"""
+
+
+def feature_drift(reference: DataFrame, current: DataFrame, features, period: str, bins: int = 10,
+                  floor: float = 1e-6) -> DataFrame:
+    """Population stability index per (period, feature) of ``current`` against
+    ``reference``: equal-width bins over the reference range (values outside go to
+    the end bins), PSI = sum (p_cur - p_ref) ln(p_cur / p_ref) with shares floored
+    at ``floor``. Both sides are aggregated to bins x features rows first."""
+    def long(df, extra):
+        return df.select(*extra, F.explode(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features
+        ])).alias("_kv")).select(*extra, "_kv.feature", "_kv.x").where(
+            F.col("x").isNotNull() & ~F.isnan("x"))
+
+    ref = long(reference, [])
+    rng = ref.groupBy("feature").agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+
+    def binned(df):
+        b = F.when(width > 0, F.least(F.greatest(F.floor((F.col("x") - F.col("_lo")) / width * bins), F.lit(0)),
+                                      F.lit(bins - 1))).otherwise(F.lit(0))
+        return df.join(F.broadcast(rng), "feature").withColumn("_b", b.cast("int"))
+
+    ref_share = binned(ref).groupBy("feature", "_b").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_p_ref", F.col("_n") / F.sum("_n").over(Window.partitionBy("feature"))).drop("_n")
+    cur = binned(long(current, [period]))
+    cur_share = cur.groupBy(period, "feature", "_b").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_p_cur", F.col("_n") / F.sum("_n").over(Window.partitionBy(period, "feature")))
+    totals = cur.groupBy(period, "feature").agg(F.count(F.lit(1)).alias("rows"))
+    grid = totals.select(period, "feature").join(
+        ref_share.select("feature", "_b").unionByName(cur_share.select("feature", "_b")).distinct(), "feature")
+    p = grid.join(ref_share, ["feature", "_b"], "left").join(cur_share.drop("_n"), [period, "feature", "_b"], "left")
+    pr = F.greatest(F.coalesce(F.col("_p_ref"), F.lit(0.0)), F.lit(floor))
+    pc = F.greatest(F.coalesce(F.col("_p_cur"), F.lit(0.0)), F.lit(floor))
+    psi = p.groupBy(period, "feature").agg(F.sum((pc - pr) * F.log(pc / pr)).alias("psi"))
+    return psi.join(totals, [period, "feature"]).select(period, "feature", "rows", "psi")
+
+
+def prediction_drift_report(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly drift of each served feature in the scoring traffic against the
+    scaled train side the model learned from; PSI above about 0.25 is usually
+    read as a shift worth retraining for."""
+    from patrolgrid.config import PRESET
+    from patrolgrid.plans.preparation import PrepRun
+
+    features = list(PRESET.serving_features)
+    train = PrepRun.over_source(spark, source).scaled().where(F.col("split") == "train")
+    req = tables.scoring_requests(spark, source).dropDuplicates(["request_id"]).withColumn(
+        "month", month_start(utc_date("received_at")))
+    return feature_drift(train, req, features, "month")

@@ -33,6 +33,7 @@ ORACLE_JOBS = [
     (monitoring.daily_prediction_volume, monitoring.DAILY_PREDICTION_VOLUME_SQL),
     (monitoring.champion_challenger_agreement, monitoring.CHAMPION_CHALLENGER_AGREEMENT_SQL),
     (monitoring.compare_stored_metrics, monitoring.COMPARE_STORED_METRICS_SQL),
+    (monitoring.outcome_lag_report, monitoring.OUTCOME_LAG_REPORT_SQL),
     (ingestion.land_monthly_batch, ingestion.LAND_MONTHLY_BATCH_SQL),
     (ingestion.rolling_year_merge, ingestion.ROLLING_YEAR_MERGE_SQL),
     (ingestion.upsert_report_revisions, ingestion.UPSERT_REPORT_REVISIONS_SQL),
@@ -155,3 +156,25 @@ def test_training_input_violations_name_columns(spark):
     rows = {(r[0], r[1], r[2]) for r in preparation.training_input_violations_of(df, "arrest").collect()}
     assert ("non_numeric", "txt", None) in rows and ("nulls", "f", "train") in rows and ("nulls", "arrest", "test") in rows
     assert not [r for r in rows if r[0] == "missing_label"]
+
+
+def test_feature_drift_matches_pandas(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(9)
+    ref = pd.DataFrame({"a": rng.normal(size=500), "b": rng.uniform(size=500)})
+    cur = pd.DataFrame({"a": rng.normal(0.5, 1.2, size=300), "b": rng.uniform(size=300), "m": rng.integers(0, 2, 300)})
+    got = {(r["m"], r["feature"]): r["psi"] for r in monitoring.feature_drift(
+        spark.createDataFrame(ref), spark.createDataFrame(cur), ["a", "b"], "m").collect()}
+    for f in ("a", "b"):
+        lo, hi = ref[f].min(), ref[f].max()
+
+        def shares(x):
+            b = np.clip(np.floor((x - lo) / (hi - lo) * 10), 0, 9).astype(int)
+            return np.bincount(b, minlength=10) / len(x)
+
+        pr = np.maximum(shares(ref[f].to_numpy()), 1e-6)
+        for m in (0, 1):
+            pc = np.maximum(shares(cur.loc[cur.m == m, f].to_numpy()), 1e-6)
+            assert abs(got[(m, f)] - float(((pc - pr) * np.log(pc / pr)).sum())) < 1e-9
