@@ -474,3 +474,49 @@ def prediction_drift_report(spark: SparkSession, source: str) -> DataFrame:
     req = tables.scoring_requests(spark, source).dropDuplicates(["request_id"]).withColumn(
         "month", month_start(utc_date("received_at")))
     return feature_drift(train, req, features, "month")
+
+
+# DuckDB: the holdout comparison stated with rank-based AUC
+COMPARE_ON_HOLDOUT_SQL = """
+WITH v AS (SELECT unnest(aliases) AS alias, version FROM model_versions WHERE model_name = 'arrest_model'),
+ok AS (SELECT DISTINCT l.* FROM prediction_log l JOIN v ON l.model_alias = v.alias AND l.model_version = v.version
+       WHERE l.status = 'ok' AND l.prediction IS NOT NULL AND l.model_name = 'arrest_model'
+         AND v.alias IN ('champion', 'challenger')),
+ch AS (SELECT request_id, arg_max(prediction, logged_at) AS p, arg_max(probability, logged_at) AS pr
+       FROM ok WHERE model_alias = 'champion' GROUP BY 1),
+cl AS (SELECT request_id, arg_max(prediction, logged_at) AS p, arg_max(probability, logged_at) AS pr
+       FROM ok WHERE model_alias = 'challenger' GROUP BY 1),
+o AS (SELECT request_id, arg_max(arrest, resolved_at) AS y FROM arrest_outcomes GROUP BY 1),
+pairs AS (SELECT ch.request_id, ch.p AS cp, ch.pr AS cpr, cl.p AS lp, cl.pr AS lpr, o.y
+          FROM ch JOIN cl USING (request_id) JOIN o USING (request_id) WHERE o.y IS NOT NULL),
+long AS (SELECT 'champion' AS model, cp AS pred, cpr AS prob, y, (cpr IS NOT NULL AND lpr IS NOT NULL) AS both_p FROM pairs
+         UNION ALL
+         SELECT 'challenger', lp, lpr, y, (cpr IS NOT NULL AND lpr IS NOT NULL) FROM pairs),
+c AS (SELECT model, count(*) FILTER (WHERE y AND pred)::DOUBLE AS tp, count(*) FILTER (WHERE NOT y AND NOT pred)::DOUBLE AS tn,
+        count(*) FILTER (WHERE NOT y AND pred)::DOUBLE AS fp, count(*) FILTER (WHERE y AND NOT pred)::DOUBLE AS fn
+      FROM long GROUP BY 1),
+s AS (SELECT *, tp + tn + fp + fn AS n,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS pt, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS rt,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS pf, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS rf
+      FROM c),
+m AS (SELECT model, (tp + tn) / n AS accuracy,
+        ((CASE WHEN pt + rt > 0 THEN 2 * pt * rt / (pt + rt) ELSE 0 END) * (tp + fn)
+         + (CASE WHEN pf + rf > 0 THEN 2 * pf * rf / (pf + rf) ELSE 0 END) * (tn + fp)) / n AS f1,
+        CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+             THEN (tp * tn - fp * fn) / sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)) ELSE 0 END AS mcc
+      FROM s),
+r AS (SELECT model, y, rank() OVER (PARTITION BY model ORDER BY prob)
+        + (count(*) OVER (PARTITION BY model, prob) - 1) / 2.0 AS avg_rank FROM long WHERE both_p),
+a AS (SELECT model, (sum(avg_rank) FILTER (WHERE y) - count(*) FILTER (WHERE y) * (count(*) FILTER (WHERE y) + 1) / 2.0)
+        / (count(*) FILTER (WHERE y) * count(*) FILTER (WHERE NOT y)) AS auc FROM r GROUP BY 1),
+w AS (SELECT m.*, a.auc FROM m LEFT JOIN a USING (model)),
+lm AS (UNPIVOT w ON mcc, accuracy, auc, f1 INTO NAME metric VALUE value),
+piv AS (SELECT metric, max(value) FILTER (WHERE model = 'champion') AS champion_value,
+          max(value) FILTER (WHERE model = 'challenger') AS challenger_value FROM lm GROUP BY 1),
+g AS (SELECT count(*)::BIGINT AS paired_requests, avg((cp = lp)::INT) AS agreement FROM pairs)
+SELECT metric, champion_value, challenger_value,
+  CASE WHEN challenger_value > champion_value THEN 'Challenger' ELSE 'Champion' END AS winner,
+  paired_requests, agreement,
+  (SELECT challenger_value - champion_value > 0 FROM piv WHERE metric = 'mcc') AS promote
+FROM piv, g
+"""

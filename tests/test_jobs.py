@@ -34,6 +34,7 @@ ORACLE_JOBS = [
     (monitoring.champion_challenger_agreement, monitoring.CHAMPION_CHALLENGER_AGREEMENT_SQL),
     (monitoring.compare_stored_metrics, monitoring.COMPARE_STORED_METRICS_SQL),
     (monitoring.outcome_lag_report, monitoring.OUTCOME_LAG_REPORT_SQL),
+    (monitoring.compare_on_holdout, monitoring.COMPARE_ON_HOLDOUT_SQL),
     (ingestion.land_monthly_batch, ingestion.LAND_MONTHLY_BATCH_SQL),
     (ingestion.rolling_year_merge, ingestion.ROLLING_YEAR_MERGE_SQL),
     (ingestion.upsert_report_revisions, ingestion.UPSERT_REPORT_REVISIONS_SQL),
