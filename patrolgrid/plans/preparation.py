@@ -188,7 +188,12 @@ class PrepRun:
 
     def balanced(self) -> DataFrame:
         if not self._done("balanced"):
-            self._write(self._balance(), "balanced")
+            out = self._write(self._balance(), "balanced")
+            before = self.scaled().where(F.col("split") == "train")
+            rep = balance_report_of(before, out, self.cfg.label)
+            for stage in ("before", "after"):
+                log_metrics(rep.where(F.col("stage") == stage).drop("stage"), self.root, self.run_name,
+                            f"balance_{stage}")
         return self._read("balanced")
 
     def _balance(self) -> DataFrame:

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; an error when it is unset."""
+    """The folder named by ``spark.checkpoint.dir`` (or, failing that, the folder the
+    application gave ``SparkContext.setCheckpointDir``); an error when neither is set."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder on shared storage that "
@@ -34,9 +37,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source, so reruns find earlier output."""
+    """A stable folder for one job over one source, so reruns find earlier output.
+
+    The library version is part of the path: output written by another version
+    of the code is never mistaken for a finished stage.
+    """
+    from patrolgrid import __version__
+
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/patrolgrid/{job}/{tag}"
+    return f"{shared_root(spark)}/patrolgrid-{__version__}/{job}/{tag}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
