@@ -179,3 +179,36 @@ def test_feature_drift_matches_pandas(spark):
         for m in (0, 1):
             pc = np.maximum(shares(cur.loc[cur.m == m, f].to_numpy()), 1e-6)
             assert abs(got[(m, f)] - float(((pc - pr) * np.log(pc / pr)).sum())) < 1e-9
+
+
+def test_random_split_exact_size(spark, small):
+    out = preparation.random_split(spark, small)
+    n = out.count()
+    assert out.select("id").distinct().count() == n
+    assert out.where("split = 'test'").count() == -(-n // 5)
+    again = preparation.random_split(spark, small).where("split = 'test'").select("id").collect()
+    assert sorted(again) == sorted(out.where("split = 'test'").select("id").collect())
+
+
+def test_approx_split_within_bound_per_class(spark, small, run):
+    import math
+
+    done = run.completed()
+    split = preparation.approx_stratified_split(spark, small)
+    joined = split.join(done.select("id", "arrest"), "id")
+    assert joined.count() == done.count() == split.count()
+    for r in joined.groupBy("arrest").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "test").alias("t")).collect():
+        assert abs(r["t"] - 0.2 * r["n"]) <= 4 * math.sqrt(0.16 * r["n"])
+
+
+def test_lonlat_nearest_ties_and_nulls(spark):
+    # made-up stations: two at the same distance from the point, one without coordinates
+    stations = spark.createDataFrame(
+        [("7", "Seven", -87.01, 41.0), ("12", "Twelve", -86.99, 41.0), ("3", "Three", None, None)],
+        "district string, district_name string, longitude double, latitude double")
+    reports = spark.createDataFrame(
+        [(1, "-87.0", "41.0"), (2, None, "41.0"), (3, "abc", "41.0")], "id long, longitude string, latitude string"
+    ).withColumn("updated_on", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+    out = {r["id"]: r for r in enrichment.nearest_station_by_lonlat(reports, stations).collect()}
+    assert out[1]["nearest_police_station_district"] == "12" and out[1]["distance_m"] > 0
+    assert out[2]["distance_m"] is None and out[3]["nearest_police_station_district"] is None
