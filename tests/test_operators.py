@@ -220,3 +220,13 @@ def test_mutual_information_independent_of_bucket_count(spark):
     a = {r["feature"]: r["mi"] for r in selection.mutual_information(df, ["x", "t"], "y", buckets=2).collect()}
     b = {r["feature"]: r["mi"] for r in selection.mutual_information(df, ["x", "t"], "y", buckets=97).collect()}
     assert abs(a["x"] - b["x"]) < 1e-12 and abs(a["t"] - b["t"]) < 1e-12
+
+
+def test_knn_fewer_rows_than_k(spark):
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 0.0, 2.0)], "id long, a double, b double")
+    got = {}
+    for r in nearest_neighbours(df, "id", ["a", "b"], 5).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"]))
+    assert sorted(got[1]) == [(1, 2), (2, 3)] and len(got[2]) == 2 and len(got[3]) == 2
+    one = spark.createDataFrame([(1, 0.0, 0.0)], "id long, a double, b double")
+    assert nearest_neighbours(one, "id", ["a", "b"], 5).count() == 0
