@@ -27,8 +27,13 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write one CSV folder, replacing it if it exists."""
+    """Write one CSV folder, replacing it if it exists and was written here before
+    (a folder not written by this library is never removed)."""
+    from patrolgrid.sources.storage import guard_replace, mark_owned
+
+    guard_replace(df.sparkSession, path)
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    mark_owned(df.sparkSession, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

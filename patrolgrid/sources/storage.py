@@ -48,3 +48,17 @@ def read_snapshot(spark: SparkSession, root: str, stage: str, run_date) -> DataF
 
 def snapshot_done(spark: SparkSession, root: str, stage: str, run_date) -> bool:
     return path_exists(spark, snapshot_path(root, stage, run_date) + "/_SUCCESS")
+
+
+OWNER_MARK = "_written_by_patrolgrid"
+
+
+def guard_replace(spark: SparkSession, path: str) -> None:
+    """Refuse to replace an existing folder that this library did not write."""
+    if path_exists(spark, path) and not path_exists(spark, f"{path}/{OWNER_MARK}"):
+        raise FileExistsError(f"{path} exists and was not written by patrolgrid; not replacing it")
+
+
+def mark_owned(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, f"{path}/{OWNER_MARK}")
+    fs.create(p, True).close()

@@ -212,3 +212,22 @@ def test_lonlat_nearest_ties_and_nulls(spark):
     out = {r["id"]: r for r in enrichment.nearest_station_by_lonlat(reports, stations).collect()}
     assert out[1]["nearest_police_station_district"] == "12" and out[1]["distance_m"] > 0
     assert out[2]["distance_m"] is None and out[3]["nearest_police_station_district"] is None
+
+
+def test_csv_export_replaces_only_its_own_folder(spark, tmp_path):
+    from patrolgrid.sources.csvio import read_csv, write_csv
+    from patrolgrid.sources.tables import STATIONS
+
+    df = spark.createDataFrame([("1", "A", "x", "1", None, 1.0, 2.0, None, None)], STATIONS)
+    target = str(tmp_path / "out")
+    write_csv(df, target)
+    write_csv(df.union(df), target)
+    assert read_csv(spark, target, STATIONS).count() == 2
+    foreign = tmp_path / "foreign"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_csv(df, str(foreign))
+    assert (foreign / "keep.txt").exists()
+    with pytest.raises(Exception):
+        read_csv(spark, str(tmp_path / "missing"), STATIONS).count()
