@@ -57,7 +57,7 @@ def raw_profile_of(reports: DataFrame) -> DataFrame:
     null_columns = sum(
         (F.when(F.col(f"_null_{i}") > 0, 1).otherwise(0) for i in range(len(cols))), F.lit(0)
     )
-    true_pct = F.lit(100.0) * F.col("_true") / F.col("total_records")
+    true_pct = F.try_divide(F.lit(100.0) * F.col("_true"), F.col("total_records"))
     return agg.select(
         "total_records",
         F.lit(len(cols)).cast("int").alias("total_columns"),

@@ -9,7 +9,8 @@ declared schema and multi-line records, and a missing path is an error.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -17,13 +18,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "multiLine": "true",
 }
+#: What quoted empty fields are read as, to tell them from NULL. No text of ours holds it.
+EMPTY_TEXT = "\x00"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -32,9 +34,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     from patrolgrid.sources.storage import guard_replace, mark_owned
 
     guard_replace(df.sparkSession, path)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(emptyValue='""', **CSV_OPTIONS).csv(path)
     mark_owned(df.sparkSession, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(mode="FAILFAST", **CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(mode="FAILFAST", emptyValue=EMPTY_TEXT, **CSV_OPTIONS).csv(path)
+    texts = {f.name for f in schema if isinstance(f.dataType, StringType)}
+    return rows.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+                         for c in rows.columns])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patrolgrid.operators.versions import latest_per_key
-from patrolgrid.sources.storage import list_children, path_exists
+from patrolgrid.sources.storage import list_children, mark_done, path_exists
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -48,17 +48,23 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
 
 def merge_pending(spark: SparkSession, root: str, batches: DataFrame, batch_col: str,
                   keys: Sequence[str], version: str) -> int | None:
-    """Merge every batch whose integer id in ``batch_col`` is above the table's
-    current version, in one job, as version ``max(id)``. Batches at or below the
-    current version were applied already and are skipped, so replays are no-ops."""
+    """Merge every batch, told apart by ``batch_col``, that was not merged yet, in one job.
+
+    The ids of merged batches are marked under ``merged``, so a batch that arrives after newer
+    ones is still merged, and a replay is a no-op. A stop before the marks are written merges
+    the same rows again, which changes nothing."""
     from pyspark.sql import functions as F
 
     cur = current_version(spark, root)
-    pending = batches if cur is None else batches.where(F.col(batch_col) > F.lit(cur))
-    top = pending.select(F.max(batch_col)).first()[0]
-    if top is None:
+    merged = [int(name.partition("=")[2]) for name in list_children(spark, f"{root}/merged")]
+    pending = batches.where(~F.col(batch_col).isin(merged)) if merged else batches
+    ids = [r[0] for r in pending.select(batch_col).where(F.col(batch_col).isNotNull()).distinct().collect()]
+    if not ids:
         return cur
     rows = pending.drop(batch_col)
     base = rows if cur is None else spark.read.parquet(f"{root}/v={cur:09d}").unionByName(rows)
-    latest_per_key(base, keys, version).write.mode("overwrite").parquet(f"{root}/v={int(top):09d}")
-    return int(top)
+    new = (cur or 0) + 1
+    latest_per_key(base, keys, version).write.mode("overwrite").parquet(f"{root}/v={new:09d}")
+    for i in ids:
+        mark_done(spark, f"{root}/merged/batch={i}")
+    return new

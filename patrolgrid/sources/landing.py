@@ -41,12 +41,14 @@ def land_month(spark: SparkSession, reports: DataFrame, landing_root: str, end,
                has_history: bool | None = None, window_days: int = 365) -> tuple[str, DataFrame | None]:
     """Land the month before ``end`` (or the trailing window on a first run).
 
-    ``has_history=None`` decides from whether any landing partition exists.
+    ``has_history=None`` decides from whether an earlier month was landed, so repeating the
+    first run lands the same window again.
     Returns ``("ok", landed rows)`` or ``("no_data", None)``, writing nothing then.
     """
     end = to_day(end)
     if has_history is None:
-        has_history = any(n.startswith("landing_month=") for n in list_children(spark, landing_root))
+        own = f"landing_month={month_before(end).strftime('%Y-%m')}"
+        has_history = any(n.startswith("landing_month=") and n < own for n in list_children(spark, landing_root))
     start, end = landing_interval(end, has_history, window_days)
     month = month_before(end).strftime("%Y-%m")
     rows = select_landing(reports, start, end, end + dt.timedelta(days=1)).withColumn(

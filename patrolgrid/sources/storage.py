@@ -50,6 +50,12 @@ def snapshot_done(spark: SparkSession, root: str, stage: str, run_date) -> bool:
     return path_exists(spark, snapshot_path(root, stage, run_date) + "/_SUCCESS")
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 OWNER_MARK = "_written_by_patrolgrid"
 
 
@@ -60,5 +66,4 @@ def guard_replace(spark: SparkSession, path: str) -> None:
 
 
 def mark_owned(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, f"{path}/{OWNER_MARK}")
-    fs.create(p, True).close()
+    mark_done(spark, f"{path}/{OWNER_MARK}")
