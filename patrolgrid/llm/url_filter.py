@@ -75,10 +75,12 @@ def train(labelled: DataFrame):
     suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
         F.count("*").alias("n"), F.avg("label").alias("share")).where(F.col("n") >= SUFFIX_LEAST)
     blocked = {r["suffix"]: r["share"] for r in suffixes.collect()}
-    usual = counts.get(1, 0) / sum(counts.values())
+    usual = 0.5  # both labels weigh the same, however many addresses have them
+    weight = F.when(F.col("label") == 1, 1 / counts[1]).otherwise(1 / counts[0]) * min(counts.values())
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, predictionCol="blocked").fit(
-        vectors.transform(address_features(labelled, blocked, usual)).coalesce(2).persist())
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, predictionCol="blocked",
+                          weightCol="weight").fit(
+        vectors.transform(address_features(labelled, blocked, usual)).withColumn("weight", weight).coalesce(2))
     return lambda pages: model.transform(vectors.transform(address_features(pages, blocked, usual)))
 
 

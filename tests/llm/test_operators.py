@@ -83,7 +83,7 @@ def test_quality(spark):
     junk = " ".join(f"{w}$$$" for w in prose(4).split())
     docs = documents(spark, [*(prose(i) for i in range(30)), junk, None, "", "too short", "same three words " * 40])
     judged = {r["doc_id"]: r["quality"] for r in quality.judge_quality(docs).collect()}
-    assert [i for i, q in judged.items() if q["kept"]] == list(range(30))
+    assert sorted(i for i, q in judged.items() if q["kept"]) == list(range(30))
     assert judged[34]["n_repeat_words"] == 120 and judged[31]["n_words"] == 0
 
 
