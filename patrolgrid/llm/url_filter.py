@@ -1,7 +1,9 @@
 """Allow or block pages by address: by rules first, by a trained model for the rest.
 
-The model, gradient-boosted trees over the form of an address, learns from the addresses that
-rules decide. It never sees the words of a host, so it carries over to unknown ones.
+The model, gradient-boosted trees over the form of an address, learns which addresses the rules
+block. Under a suffix that rules speak of, such as ``net``, whatever they do not block counts as
+allowed: where they only ever block, the suffix would otherwise seem to have no good pages. The
+model never sees the words of a host, so it carries over to unknown ones.
 """
 
 from __future__ import annotations
@@ -12,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolgrid.llm.expressions import let
+from patrolgrid.llm.staging import stage
 
 #: (verdict, host and path). A rule holds for its host and all hosts below it.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
 #: Most addresses that the model learns from, and the least of them behind a suffix's own share.
 LABELLED, SUFFIX_LEAST = 20_000, 10
+#: The model blocks an address only if it is this sure.
+LEAST_PROBABILITY = 0.8
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "suffix_blocked")
 
 
@@ -75,12 +80,11 @@ def train(labelled: DataFrame):
     suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
         F.count("*").alias("n"), F.avg("label").alias("share")).where(F.col("n") >= SUFFIX_LEAST)
     blocked = {r["suffix"]: r["share"] for r in suffixes.collect()}
-    usual = 0.5  # both labels weigh the same, however many addresses have them
-    weight = F.when(F.col("label") == 1, 1 / counts[1]).otherwise(1 / counts[0]) * min(counts.values())
+    usual = counts[1] / sum(counts.values())
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, predictionCol="blocked",
-                          weightCol="weight").fit(
-        vectors.transform(address_features(labelled, blocked, usual)).withColumn("weight", weight).coalesce(2))
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, predictionCol="blocked")
+    model = model.setThresholds([1 - LEAST_PROBABILITY, LEAST_PROBABILITY]).fit(
+        vectors.transform(address_features(labelled, blocked, usual)).coalesce(2))
     return lambda pages: model.transform(vectors.transform(address_features(pages, blocked, usual)))
 
 
@@ -91,8 +95,11 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     """
     parts = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = parts.withColumns({"rule": _rule(rules, 1), "ruled": _rule(rules, 0)})
-    sample = (ruled.where("ruled is not null").orderBy(F.xxhash64("url", "page_id")).limit(LABELLED)
-              .select("url", "host", "path", (F.col("ruled") == "block").cast("int").alias("label")))
+    blocked = F.coalesce(F.col("ruled") == "block", F.lit(False))
+    suffixes = sorted({rule.partition("/")[0].rpartition(".")[2] for _, rule in rules})
+    spoken_of = ruled.where(F.substring_index("host", ".", -1).isin(suffixes))
+    sample = stage(spoken_of.orderBy(F.xxhash64("url", "page_id")).limit(LABELLED)
+                   .select("url", "host", "path", blocked.cast("int").alias("label")))
     judged = train(sample)(ruled)
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         "ruled", F.when(F.col("blocked") == 1, "block").otherwise("allow")).alias("verdict"))

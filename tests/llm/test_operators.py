@@ -97,6 +97,20 @@ def test_address_rules(spark, url, expected):
     assert rows[1] == expected and rows[2][:3] == rows[3][:3] == ("", "", None)
 
 
+def test_address_model_on_unknown_hosts(spark):
+    # Made-up addresses: the rules block a folder full of long numbers and parameters.
+    clean = lambda host, i: f"https://{host}/en/{'abcdefgh'[i % 8] * (3 + i % 5)}"
+    bad = lambda host, i: f"https://{host}/es/{i * 7919:012d}/{i * 104729:012d}?id={i}&ref={i * 31}&page={i}"
+    known = [f(f"h{i}.example.net", i) for i in range(60) for f in (clean, bad)]
+    unknown = [f("site.example.org", i) for i in range(100, 130) for f in (clean, bad)]
+    pages = spark.createDataFrame(list(enumerate(known + unknown)), "page_id long, url string")
+    judged = url_filter.judge_addresses(pages).where("host = 'site.example.org'").collect()
+    right = sum((r["verdict"] == "block") == r["path"].startswith("/es/") for r in judged)
+    assert len(judged) == 60 and right >= 45
+    clean_blocked = sum(r["verdict"] == "block" and r["path"].startswith("/en/") for r in judged)
+    assert clean_blocked == 0
+
+
 def test_secrets(spark):
     # Made-up credentials.
     key = "q8Zr2LxT0vNb5KdYw7Gh3Jm9Pc4Sf6Ua"
