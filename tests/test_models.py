@@ -1,11 +1,14 @@
 """Model machinery: fit, save/load, metrics, search bookkeeping and scoring."""
 
+import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from patrolgrid.operators import scoring
+from patrolgrid.operators import boosting, scoring
 from patrolgrid.operators import training as T
-from patrolgrid.plans import models
+from patrolgrid.plans import models, serving
+from patrolgrid.session import job_root
 
 
 def _pair(spark, small):
@@ -34,19 +37,38 @@ def test_search_marks_one_best_and_draws_in_range(spark, small):
         assert 0.7 <= t["subsample"] <= 1 and 0.3 <= t["feature_subsample"] <= 0.9
         assert 0 <= t["min_gain"] <= 2 and 1 <= t["min_rows"] <= 15
     small_trials = [dict(t, trees=3, max_depth=min(t["max_depth"], 4)) for t in trials]
-    rows, best = T.cross_validated_search(train, feats, "arrest", small_trials, folds=2, parallelism=3)
+    rows, best = T.cross_validated_search(train, feats, "arrest", small_trials, folds=2)
     assert sum(r["best"] for r in rows) == 1
     top = max(r["mean_ap"] for r in rows)
     assert next(r for r in rows if r["best"])["mean_ap"] == top
     assert best is not None
 
 
-def test_stratified_folds_are_balanced(spark):
-    df = spark.createDataFrame([(i, i % 5 == 0) for i in range(300)], "k long, y boolean")
-    f = T.stratified_folds(df, "y", 3, 7)
-    counts = {(r["fold"], r["y"]): r["count"] for r in f.groupBy("fold", "y").count().collect()}
-    assert sorted(counts[(k, True)] for k in range(3)) == [20, 20, 20]
-    assert sorted(counts[(k, False)] for k in range(3)) == [80, 80, 80]
+def test_folds_are_balanced():
+    y = np.arange(300) % 5 == 0
+    fold = T.fold_numbers(y, 3, 7)
+    assert np.bincount(fold[y]).tolist() == [20, 20, 20] and np.bincount(fold[~y]).tolist() == [80, 80, 80]
+
+
+def test_trees_split_over_the_whole_range_of_gains_and_learn():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 6))
+    signal = x[:, 0] + np.abs(x[:, 1]) - 0.8
+    y = (signal + 0.3 * rng.normal(size=3000) > 0).astype(float)
+    codes, train = boosting.bin_columns(x), np.arange(3000) % 3 > 0
+    reachable = boosting.average_precision(signal[~train], y[~train])
+    for gain in (0.0, 0.5, 1.0, 2.0):
+        first = boosting.grow_tree(codes, 0.5 - y, np.full(3000, 0.25), train, np.arange(6), 6, gain, 5)
+        assert len(np.unique(first)) > 4
+        score = boosting.boosted_scores(codes, y, train, trees=60, max_depth=5, learning_rate=0.2, subsample=0.8,
+                                        feature_subsample=0.8, min_gain=gain, min_rows=5, seed=1)
+        assert boosting.average_precision(score[~train], y[~train]) > reachable - 0.03
+
+
+def test_average_precision_counts_tied_scores_once():
+    score, y = np.array([0.9, 0.5, 0.5, 0.1]), np.array([1.0, 0.0, 1.0, 1.0])
+    assert boosting.average_precision(score, y) == pytest.approx(1 / 3 + 2 / 3 / 3 + 3 / 4 / 3)
+    assert boosting.average_precision(score, np.zeros(4)) == 0
 
 
 def test_scoring_validation_and_threshold(spark, small):
@@ -70,3 +92,27 @@ def test_threshold_uses_unrounded_probability(spark):
     df = spark.createDataFrame([(0.49996,), (0.5,)], "p double")
     r = df.select((F.col("p") >= 0.5).alias("pred"), F.bround("p", 4).alias("r")).collect()
     assert [x["pred"] for x in r] == [False, True] and r[0]["r"] == 0.5
+
+
+def test_requests_are_scored_by_the_tuned_model(spark, small):
+    rec, _ = models.served_model(spark, small)
+    registry = T.ModelRegistry(spark, job_root(spark, "models", small))
+    logged = spark.read.parquet(f"{registry.root}/run_metrics").where(F.col("run_id") == rec.run_id)
+    assert {"best_score", "param_max_depth", "test_mcc"} <= {r["metric"] for r in logged.collect()}
+
+    requests = spark.read.parquet(f"{small}/scoring_requests.parquet")
+    batch = serving.score_requests_batch(spark, small)
+    assert batch.count() == requests.count()
+    valid = batch.where("status = 'ok'")
+    assert not valid.where("probability is null or prediction != (probability >= 0.5)").count()
+    assert not batch.where("status = 'error' and (size(missing_features) = 0 or probability is not null)").count()
+    assert {r["model_version"] for r in valid.select("model_version").distinct().collect()} == {str(rec.version)}
+
+    rounded = serving.score_requests_thresholded(spark, small)
+    explained = serving.score_with_explanation(spark, small)
+    assert rounded.count() == explained.count() == valid.count()
+    assert not explained.where("prediction_label != if(prediction = 1, 'Arrest', 'No Arrest')").count()
+    ranks = models.feature_importance(spark, small).orderBy("rank").collect()
+    assert {r["feature"] for r in ranks} == set(rec.features)
+    assert sum(r["importance"] for r in ranks) == pytest.approx(1)
+    assert models.served_model(spark, small)[0].version == rec.version
