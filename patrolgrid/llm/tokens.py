@@ -30,7 +30,7 @@ _GAP = r"([^\s\pZ\x{85}\x00\x0b\x1c-\x1f])([ \n][^\s\pZ\x{85}\x0b\x1c-\x1f])"
 _STOP = r"(\pL)([.,][ \n])"
 _MARK = "\x00"
 #: Pieces remembered per Python worker, and bytes of text encoded at a time.
-REMEMBERED, AT_A_TIME = 1_000_000, 4_000_000
+REMEMBERED, AT_A_TIME = 200_000, 2_000_000
 
 
 class PieceEncoder:
