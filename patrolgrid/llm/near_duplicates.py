@@ -9,11 +9,13 @@ register with the probability Jaccard similarity of their shingles.
 Texts with equal words are one node from the start. Nodes that agree in a band of registers meet
 in a bucket, where each is compared with one pivot only, the node that meets most others; so a
 bucket of n nodes costs n comparisons. Buckets that still hold unconnected nodes get other pivots
-until these find no more links.
+until these find no more links. That connects large groups cheaply. What is unconnected then is
+joined on rare shingles, which leaves out no similar pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,8 @@ from patrolgrid.llm.tokens import text_groups
 WORDS, SIMILARITY = 5, 0.8
 #: Texts of similarity 0.8 miss each other in all bands about once in 20,000 pairs.
 BANDS, ROWS = 25, 5
+#: Shingles are counted in so many slots to tell rare ones from common ones, in 8 MB at any corpus size.
+SLOTS = 2 ** 20
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -131,6 +135,58 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return shingles % np.uint32(SLOTS)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for shingles in batch.column(0):
+            np.add.at(counts, _slots(np.frombuffer(shingles.as_buffer(), "<u4")), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+
+def unconnected_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes with different roots, among them all that are similar.
+
+    ``sets`` has ``node``, ``root`` and ``shingles``. Every set is put in the same order, rare
+    shingles first. The first shingle that two similar sets share has all others that they share
+    behind it, in both; so it comes early, and only early shingles are joined.
+    """
+    counted = sets.select("shingles").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    shared = counted.where("n > 1").toArrow()
+    counts = np.ones(SLOTS, np.int64)
+    counts[shared["slot"].to_numpy()] = shared["n"].to_numpy()
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, shingles in zip(*batch.columns):
+                found = np.frombuffer(shingles.as_buffer(), "<u4")
+                n = counts[_slots(found)]
+                order = np.lexsort((found, n))[:len(found) - math.ceil(SIMILARITY * len(found) - 1e-6) + 1]
+                rest = len(found) - np.arange(len(order))
+                some = n[order] > 1
+                if some.any():
+                    columns = found[order][some].astype(np.int64), rest[some]
+                    same = [np.full(some.sum(), x) for x in (node.as_py(), root.as_py(), len(found))]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (*columns, *same))],
+                                                     names=["shingle", "rest", "node", "root", "size"])
+
+    rows = stage(sets.select("node", "root", "shingles").mapInArrow(
+        early, "shingle long, rest long, node long, root long, size long"))
+    # Of two different roots at least one is not the largest, so a large group is not joined with itself.
+    largest = (rows.groupBy("shingle", "root").count().groupBy("shingle")
+               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+               .where("roots > 1").select("shingle", "largest"))
+    rows = stage(rows.join(largest, "shingle"))
+    others = rows.where("root != largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("rest", "node", "root", "size")])
+    enough = F.least("rest", "other_rest") * (1 + SIMILARITY) >= SIMILARITY * (F.col("size") + F.col("other_size")) - 1e-6
+    return (rows.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough)
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it is connected to, for nodes with links (a, b).
 
@@ -174,6 +230,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     reach = meetings.groupBy("node").agg(F.sum("count").alias("reach"))
     first_of = sketches.groupBy("node").agg(F.min(F.struct("id_key", "text_key")).alias("of"))
 
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        needed = stage(nodes.join(first_of, "node").select("node", "of.*"))
+        return stage(rows.join(needed, ["id_key", "text_key"]).dropDuplicates(["node"])
+                     .select("node", "text").mapInArrow(_shingle_sets, "node long, shingles binary"))
+
+    def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+        return stage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
+                     .mapInArrow(_similar, "a long, b long"))
+
     links = roots = tested = None
     while True:
         if roots is None:
@@ -187,13 +253,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = (members.join(pivots, "key").where("root != pivot.root")
                  .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
         pairs = stage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        needed = stage(nodes.join(first_of, "node").select("node", "of.*"))
-        sets = stage(rows.join(needed, ["id_key", "text_key"]).dropDuplicates(["node"])
-                     .select("node", "text").mapInArrow(_shingle_sets, "node long, shingles binary"))
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-        new = stage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
-                    .mapInArrow(_similar, "a long, b long"))
+        new = similar(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()))
         found = new.count()
         links = new if links is None else links.union(new)
         if not found and tested is not None or pairs.isEmpty():
@@ -201,6 +261,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         tested = pairs if tested is None else tested.union(pairs)
         roots = components(links)
 
+    unconnected = stage(members.join(pivots.select("key"), "key").select("node", "root").distinct())
+    if not unconnected.isEmpty():
+        sets = sets_of(unconnected.select("node"))
+        new = similar(unconnected_pairs(sets.join(unconnected, "node")), sets)
+        if not new.isEmpty():
+            roots = components(links.union(new))
+
     members = sketches.select("id_key", "text_key", "node")
     if roots is not None:
         members = members.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))

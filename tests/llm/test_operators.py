@@ -32,6 +32,15 @@ def test_near_duplicates(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_many_alike(spark):
+    # 400 texts share a long passage and are 0.78 alike; each of 12 pairs, 0.81 alike, matches only each other.
+    passage = prose(1, 176)
+    alike = [f"{passage} text{i} {prose(i, 23)}" for i in range(1000, 1400)]
+    pairs = [f"{passage} pair{i} {prose(i, 2)} text{i}x{k} {prose(10 * i + k, 20)}" for i in range(300, 312) for k in range(2)]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(documents(spark, alike + pairs)).collect()}
+    assert classes == {i: i if i < 400 else i - i % 2 for i in range(424)}
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title><script>var a='<p>x</p>'</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='cookie notice'>We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n line<p>Short."
