@@ -24,14 +24,17 @@ ASSIGNMENT_SIGN = r"[dDtTnNyY][\"']?\x20*[:=]"
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = "[0-9a-f]{24,}"
 
+#: Alphabets and placeholders look random. They acquit the part between = / _ - that they are in, not its neighbours.
+HARMLESS = "(?i:abcdefghij|0123456789|example|placeholder|xxxxxx)"
 #: Strings worth measuring: long, and with a digit. Words of prose have none.
-CANDIDATE = "(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = ("(?<![A-Za-z0-9+])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0-9])"
+             f"(?:[/_=-]++|(?![A-Za-z0-9+]*?{HARMLESS})[A-Za-z0-9+]++)++")
 WINDOW = 20
 #: Class of characters of a candidate -> bits per character from which a window is random.
 LEAST_BITS = {"^[0-9a-fA-F]+$": 3.0, "^[0-9A-Z]+$|^[0-9a-z]+$": 3.6, "": 3.8}
-#: Harmless strings that look random: UUIDs, numbers and dates, alphabets, placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9TZ_/+=-]+$"
-           r"|(?i)abcdefghij|0123456789|example|placeholder|xxxxxx")
+#: Harmless strings as a whole: UUIDs, numbers and dates, and what has no digit.
+ALLOWED = (r"^[/_=-]*[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$|^[0-9TZ_/+=-]+$"
+           r"|^[^0-9]+$")
 
 
 def _spans(text: Column, pattern: str, kind: str, least: int = 0, sign: str = "") -> Column:
@@ -99,17 +102,17 @@ def _random_looking(string: Column) -> Column:
 
 def secret_spans(text: Column) -> Column:
     """All spans of a text, by start, then kind. Spans of the fixed patterns always stay; a
-    random-looking string is added where none of them lies. NULL and empty texts have none."""
+    random-looking string is added unless one of them covers it. NULL and empty texts have none."""
     text = F.coalesce(text, F.lit(""))
     known = F.concat(_spans(text, ASSIGNED, "assign", ASSIGNED_LEAST, ASSIGNMENT_SIGN),
                      _spans(text, ACCESS_KEY, "access"), _spans(text, HEXADECIMAL, "hex"))
     random = F.filter(_spans(text, CANDIDATE, "entropy"), lambda s: _random_looking(s["string"]))
 
-    def free(fixed: Column) -> Column:
+    def uncovered(fixed: Column) -> Column:
         return F.filter(random, lambda s: ~F.exists(
-            fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+            fixed, lambda f: (f["start"] <= s["start"]) & (s["end"] <= f["end"])))
 
-    return let(known, lambda fixed: F.sort_array(F.concat(fixed, free(fixed))))
+    return let(known, lambda fixed: F.sort_array(F.concat(fixed, uncovered(fixed))))
 
 
 def spans_text(spans: Column) -> Column:

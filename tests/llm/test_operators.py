@@ -130,6 +130,15 @@ def test_secrets(spark):
     assert masked[0] == "é [SECRET]' and [SECRET]" and masked[1] == "token: abc" and masked[2] is None
 
 
+def test_secrets_beside_harmless_or_known_strings(spark):
+    # Made-up credentials.
+    key = "q8Zr2LxT0vNb5KdYw7Gh3Jm9Pc4Sf6Ua"
+    texts = [f"5f3c9a1b2d4e6f708192a3b4-{key}", f"EXAMPLE_KEY={key}", f"{key}/placeholder", f"EXAMPLE{key}",
+             "example-0f8fad5b-d9cb-469f-a165-70867728950e", "a1-" * 3_000]
+    masked = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents(spark, texts)).collect()}
+    assert masked == {0: "[SECRET]", 1: "EXAMPLE_[SECRET]", 2: "[SECRET]placeholder", 3: texts[3], 4: texts[4], 5: texts[5]}
+
+
 def test_fingerprints(spark, tmp_path):
     texts = [prose(i) for i in range(6)] + [None, "", texts_equal := prose(0)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
