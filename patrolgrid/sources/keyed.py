@@ -48,23 +48,28 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
 
 def merge_pending(spark: SparkSession, root: str, batches: DataFrame, batch_col: str,
                   keys: Sequence[str], version: str) -> int | None:
-    """Merge every batch, told apart by ``batch_col``, that was not merged yet, in one job.
+    """Merge every batch, told apart by ``batch_col``, whose rows were not merged yet, in one job.
 
-    The ids of merged batches are marked under ``merged``, so a batch that arrives after newer
-    ones is still merged, and a replay is a no-op. A stop before the marks are written merges
-    the same rows again, which changes nothing."""
+    Merged batches are marked under ``merged`` with their row count and checksum. So a batch that
+    arrives after newer ones is still merged, one that has changed is merged again, and a replay
+    is a no-op. Rows without a batch are a batch of their own. A stop before the marks are
+    written merges the same rows again, which changes nothing."""
     from pyspark.sql import functions as F
 
     cur = current_version(spark, root)
-    merged = [int(name.partition("=")[2]) for name in list_children(spark, f"{root}/merged")]
-    pending = batches.where(~F.col(batch_col).isin(merged)) if merged else batches
-    ids = [r[0] for r in pending.select(batch_col).where(F.col(batch_col).isNotNull()).distinct().collect()]
-    if not ids:
+    merged = set(list_children(spark, f"{root}/merged"))
+    # Hashes skip NULLs, so where these are is hashed too.
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in batches.columns], *[F.col(f"`{c}`").isNull() for c in batches.columns])
+    name = F.coalesce(F.col(batch_col).cast("string"), F.lit("none"))
+    states = batches.groupBy(name.alias("name")).agg(F.count("*").alias("n"), F.sum(row_hash.cast("decimal(20,0)")).alias("sum"))
+    marks = {r["name"]: f"batch={r['name']}_{r['n']}_{r['sum']}" for r in states.collect()}
+    pending = [batch for batch, mark in marks.items() if mark not in merged]
+    if not pending:
         return cur
-    rows = pending.drop(batch_col)
+    rows = batches.where(name.isin(pending)).drop(batch_col)
     base = rows if cur is None else spark.read.parquet(f"{root}/v={cur:09d}").unionByName(rows)
     new = (cur or 0) + 1
     latest_per_key(base, keys, version).write.mode("overwrite").parquet(f"{root}/v={new:09d}")
-    for i in ids:
-        mark_done(spark, f"{root}/merged/batch={i}")
+    for batch in pending:
+        mark_done(spark, f"{root}/merged/{marks[batch]}")
     return new

@@ -17,6 +17,16 @@ def test_a_batch_that_arrives_late_is_merged(spark, tmp_path):
     assert sorted(map(tuple, keyed.read_current(spark, root).collect())) == [(1, "a", 5), (2, "b", 7), (3, "c", 5)]
 
 
+def test_rows_that_join_a_merged_batch_are_merged(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = [(1, 1, "a", 5), (1, 1, "b", 6), (1, 2, "c", 5), (None, 3, "d", 5), (None, 3, "e", 9)]
+    for some in (rows[:1], rows[:4], rows, rows):
+        batches = spark.createDataFrame(some, "batch int, id int, x string, version int")
+        version = keyed.merge_pending(spark, root, batches, "batch", ["id"], "version")
+    assert version == 3
+    assert sorted(map(tuple, keyed.read_current(spark, root).collect())) == [(1, "b", 6), (2, "c", 5), (3, "e", 9)]
+
+
 def test_csv_tells_empty_text_from_null(spark, tmp_path):
     rows = spark.createDataFrame([(1, "", None), (2, None, '""'), (3, " a,\n", "")], "id int, a string, b string")
     csvio.write_csv(rows, str(tmp_path / "out"))
