@@ -2,7 +2,9 @@
 
 Paragraphs are scored by a logistic regression over pairs of neighbouring words, with one class
 per licence family and one for everything else. A family counts only if the paragraph also
-contains most of one of its templates.
+contains most of one of its templates, and most of what tells that from other families. Short
+names such as ``MIT or Apache-2.0`` count where a licence is declared. A paragraph can name
+several families.
 """
 
 from __future__ import annotations
@@ -26,11 +28,32 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
             "it under the terms of the GNU General Public License as published by the Free Software Foundation",
-            "Licensed under the GNU GPL version 2 or later."),
+            "Licensed under the GNU GPL version 2 or later.",
+            "Licensed under the GNU Lesser General Public License.", "Licensed under the GNU Affero General Public License."),
     "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Released under the BSD 3-Clause License.", "Licensed under the BSD License."),
     "creative-commons": ("Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "mozilla": ("Licensed under the Mozilla Public License, Version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    "isc": ("Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    "eclipse": ("Licensed under the Eclipse Public License 2.0.",
+                "made available under the terms of the Eclipse Public License"),
+    "unlicense": ("This is free and unencumbered software released into the public domain.", "Released under the Unlicense."),
+    "cc0": ("Released under CC0 1.0 Universal.", "Released under the Creative Commons Zero License.",
+            "has waived all copyright and related or neighboring rights to this work"),
+    "boost": ("Distributed under the Boost Software License, Version 1.0.",),
+    "zlib": ("Released under the zlib License.",
+             "Permission is granted to anyone to use this software for any purpose, including commercial applications"),
+}
+#: What declares a licence, and the short names that can follow in the same sentence.
+DECLARATION = r"(?i)spdx-license-identifier\s*:|\blicen[cs]es?\s*[:=]|\b(?:licen[cs]ed|released|distributed|available)\s+under\b"
+SENTENCE_END = r"[.;!?](?:\s|$)"
+SHORT_NAMES = {
+    "apache": r"\bApache[- ]v?[12]\b", "mit": r"\bMIT\b(?! Press)", "gpl": r"\b[AL]?GPL", "bsd": r"\b0?BSD\b",
+    "creative-commons": r"\bCC[- ]BY\b", "mozilla": r"\bMPL\b", "isc": r"\bISC\b", "eclipse": r"\bEPL\b",
+    "unlicense": r"\bUnlicense\b", "cc0": r"\bCC0\b", "boost": r"\bBSL-1\b", "zlib": r"\b[Zz]lib\b",
 }
 #: Sentences of similar wording that grant nothing.
 OTHERS = ("The driver lost his license last year.", "You need a license to fish in this lake.",
@@ -46,6 +69,12 @@ def _words(text: str) -> list[str]:
     return re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
 
 
+def declared(paragraph: str) -> set[str]:
+    """Families whose short names follow a declaration in the same sentence."""
+    said = [re.split(SENTENCE_END, paragraph[m.end():], maxsplit=1)[0] for m in re.finditer(DECLARATION, paragraph)]
+    return {family for family, name in SHORT_NAMES.items() if any(re.search(name, s) for s in said)}
+
+
 class NoticeModel:
     """Weights per word pair and class, trained on the templates, parts of them, and ``OTHERS``."""
 
@@ -58,6 +87,13 @@ class NoticeModel:
         self.pairs = np.unique(np.concatenate(pairs))
         self.templates = [(i, np.unique(np.searchsorted(self.pairs, p))) for p, (_, i) in zip(pairs, texts)
                           if i < len(templates)]
+        # A column per template: the pairs it has, and those of them that no other family has.
+        self.family_of = np.array([i for i, _ in self.templates])
+        self.has = np.zeros((len(self.pairs), len(self.templates)))
+        for k, (_, own) in enumerate(self.templates):
+            self.has[own, k] = 1
+        families = sum((self.has[:, self.family_of == i].any(1)).astype(int) for i in range(len(templates)))
+        self.has_alone = self.has * (families == 1)[:, None]
         rows, labels = [], []
         for p, (_, label) in zip(pairs, texts):
             for a, b in {(0, len(p)), (0, -(-2 * len(p) // 3)), (len(p) // 3, len(p))}:
@@ -96,21 +132,23 @@ class NoticeModel:
         known = self.pairs[at] == code
         found = np.unique(np.stack([owner[near[known]], at[known]]), axis=1)
         some, row = np.unique(found[0], return_inverse=True)
-        if not len(some):
-            return []
-        scores = np.tile(self.bias, (len(some), 1))
-        np.add.at(scores, row, self.weights[found[1]])
-        chance = self.probabilities(self.scale * scores)
-        best = chance.argmax(1)
+        total = lambda values: np.stack([np.bincount(row, v, len(some)) for v in values[found[1]].T], 1)
+        odds = self.probabilities(self.scale * (total(self.weights) + self.bias))
+        chance = odds[:, :-1] / (odds[:, :-1] + odds[:, -1:])  # of each family against none
+        shared = total(self.has) / self.has.sum(0)
+        alone = total(self.has_alone) / np.maximum(1, self.has_alone.sum(0))
+        shared = np.where((shared >= LEAST_SHARED) & (alone >= LEAST_SHARED), shared, 0)
+        notices = {}
+        for i, family in enumerate(self.families[:-1]):
+            most = shared[:, self.family_of == i].max(1)
+            for k in np.flatnonzero((most > 0) & (chance[:, i] >= LEAST_PROBABILITY)):
+                notices[int(some[k]), family] = float(chance[k, i]), float(most[k])
+        for k in np.flatnonzero(pc.match_substring_regex(paragraphs.flatten(), DECLARATION).to_numpy(zero_copy_only=False)):
+            for family in declared(paragraphs.flatten()[k].as_py()):
+                notices.setdefault((int(k), family), (1.0, 1.0))
         begins = paragraphs.offsets.to_numpy() - paragraphs.offsets[0].as_py()
-        notices = []
-        for i in np.flatnonzero((best < len(self.families) - 1) & (chance.max(1) >= LEAST_PROBABILITY)):
-            own = found[1][row == i]
-            shared = max(len(np.intersect1d(own, t)) / len(t) for f, t in self.templates if f == best[i])
-            if shared >= LEAST_SHARED:
-                text = int(np.searchsorted(begins, some[i], side="right")) - 1
-                notices.append((text, int(some[i] - begins[text]), self.families[best[i]], float(chance[i, best[i]]), shared))
-        return notices
+        text = lambda k: int(np.searchsorted(begins, k, side="right")) - 1
+        return [(text(k), int(k - begins[text(k)]), family, *figures) for (k, family), figures in sorted(notices.items())]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

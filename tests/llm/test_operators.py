@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patrolgrid.llm import (conversations, fingerprints, licenses, near_duplicates, packing, page_text, quality, secrets,
@@ -56,6 +57,26 @@ def test_licenses(spark):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(0, 1, "mit")]
 
 
+@pytest.mark.parametrize("line, families", [
+    ("Licensed under the Mozilla Public License, Version 2.0", ["mozilla"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted", ["isc"]),
+    ("Made available under the terms of the Eclipse Public License 2.0", ["eclipse"]),
+    ("This is free and unencumbered software released into the public domain.", ["unlicense"]),
+    ("Released under CC0 1.0 Universal.", ["cc0"]),
+    ("SPDX-License-Identifier: MIT", ["mit"]),
+    ("Licensed under MIT or Apache-2.0.", ["apache", "mit"]),
+    ("Licensed under the MIT License or the Apache License, Version 2.0.", ["apache", "mit"]),
+    ("The film was released under a new title. He studied at MIT.", [])])
+def test_license_families(line, families):
+    found = licenses.NoticeModel().find(pa.array(["", f"{prose(1)}\n{line}"]))
+    assert [f[:3] for f in found] == [(1, 1, family) for family in families]
+
+
+@pytest.mark.parametrize("family, line", [(f, t) for f, ts in licenses.TEMPLATES.items() for t in ts])
+def test_every_license_template_is_found(family, line):
+    assert [f[2] for f in licenses.NoticeModel().find(pa.array([line]))] == [family]
+
+
 def test_packing_fills_sequences():
     sizes = np.random.default_rng(5).integers(1, 101, 5000)
     plan = packing.plan_sequences(np.bincount(sizes, minlength=101))
