@@ -28,9 +28,15 @@ BYTE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _GAP = r"([^\s\pZ\x{85}\x00\x0b\x1c-\x1f])([ \n][^\s\pZ\x{85}\x0b\x1c-\x1f])"
 #: A full stop or comma that ends a word. No tokenizer here joins it to the word.
 _STOP = r"(\pL)([.,][ \n])"
+#: The same for tokenizers that lower-case: a dotted capital I then ends in a mark, which is no letter.
+_LOWER_STOP = r"([^\PL\x{130}])([.,][ \n])"
 _MARK = "\x00"
-#: Pieces remembered per Python worker, and bytes of text encoded at a time.
-REMEMBERED, AT_A_TIME = 200_000, 2_000_000
+#: Pieces remembered per Python worker, with white space and without (words take less memory).
+REMEMBERED = {True: 200_000, False: 600_000}
+#: Bytes of text encoded at a time.
+AT_A_TIME = 2_000_000
+#: Words encoded in one call, and a word of a single token that is put after each of them.
+TOGETHER, _AFTER = 200, "|"
 
 
 class PieceEncoder:
@@ -55,7 +61,7 @@ class PieceEncoder:
 
     def _pieces(self, texts: pa.Array) -> pa.Array:
         if not self._keeps_spaces:
-            apart = pc.replace_substring_regex(pc.ascii_lower(texts), pattern=_STOP, replacement=r"\1 \2")
+            apart = pc.replace_substring_regex(pc.ascii_lower(texts), pattern=_LOWER_STOP, replacement=r"\1 \2")
             return pc.ascii_split_whitespace(apart)
         # Twice, as a match takes the character that the next one starts with.
         marked = pc.replace_substring_regex(texts, pattern=_STOP, replacement=rf"\1{_MARK}\2")
@@ -63,22 +69,38 @@ class PieceEncoder:
             marked = pc.replace_substring_regex(marked, pattern=_GAP, replacement=rf"\1{_MARK}\2")
         return pc.split_pattern(marked, _MARK)
 
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode and remember new pieces. Words go many to a call, which takes half the time."""
+        apart = pieces if self._keeps_spaces else [p for p in pieces if _AFTER in p]
+        if not self._keeps_spaces:
+            words = [p for p in pieces if _AFTER not in p]
+            ids, _ = self._whole([f" {_AFTER} ".join([*words[i:i + TOGETHER], ""])
+                                  for i in range(0, len(words), TOGETHER)])
+            after = ids == self._tokenizer.encode(_AFTER, add_special_tokens=False).ids[0]
+            self._remember(words, ids[~after], np.diff(np.flatnonzero(after), prepend=-1) - 1)
+        self._remember(apart, *self._whole(apart))
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
+        self._ends.frombytes((len(self._ids) + np.cumsum(lengths)).astype(np.int64).tobytes())
+        self._ids.frombytes(ids.astype(np.uint32).tobytes())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (and the last end)."""
         if self._keeps_spaces and pc.any(pc.match_substring(texts, _MARK)).as_py():
-            whole = [e.ids for e in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-            return (np.fromiter(chain.from_iterable(whole), np.uint32),
-                    np.concatenate([[0], np.cumsum([len(x) for x in whole])]).astype(np.int64))
+            ids, lengths = self._whole(texts.to_pylist())
+            return ids, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         pieces = self._pieces(texts)
         coded = pieces.flatten().dictionary_encode()
         different, order = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > REMEMBERED[self._keeps_spaces]:
             self._forget()
-        new = [p for p in different if p not in self._known]
-        for p, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[p] = len(self._known)
-            self._ids.extend(e.ids)
-            self._ends.append(len(self._ids))
+        self._learn([p for p in different if p not in self._known])
         numbers = np.fromiter(map(self._known.__getitem__, different), np.int64, len(different))[order]
         known_ends = np.array(self._ends)
         begins, ids = known_ends[numbers], np.array(self._ids)
