@@ -141,9 +141,10 @@ class CategoryEncoder:
             "cyclic_fill": self.cyclic_fill, "onehot": self.onehot, "onehot_fill": self.onehot_fill,
             "tag_columns": list(self.tag_columns), "frequency_columns": list(self.frequency_columns),
         }
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
         if self.frequencies is not None:
             self.frequencies.write.mode("overwrite").parquet(f"{path}/frequencies")
+        # Last, as its presence tells that the encoder is complete.
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryEncoder:

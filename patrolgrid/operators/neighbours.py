@@ -1,179 +1,230 @@
-"""k nearest neighbours within one table (Euclidean over feature columns).
-
-Both searches use a grid over the ``grid_dims`` widest features; a row meets
-only rows of nearby cells, never the whole table.
-
-Exact search runs in two passes. First, from fine to coarse widths, every row
-looks at the 3^g cells around its own until it has k candidates; the k-th
-candidate distance r is an upper bound on its true k-th distance, and dense
-regions settle at fine widths. Second, each row searches the box x +/- r in the
-grid coordinates: every true neighbour lies inside it (a row outside differs by
-more than r in some coordinate), so the k best rows in the box, ties by key,
-are exact. Rows are copied only to the cells their own box covers.
-
-The approximate variant runs the first pass with the stricter stopping rule
-"k-th candidate within the cell width" for ``levels`` rounds and then keeps the
-best candidates found.
+"""k nearest neighbours of every row within one table (Euclidean over feature columns), exactly.
+
+Rows are grouped around reference points drawn from the table, each row with the nearest one. A
+search within a row's own group gives an upper bound on its k-th distance. The row then visits only
+groups whose bounding box lies within that bound, so the share of pairs compared falls as the table
+grows. Dense regions get more reference points, so groups stay small.
+
+Rows with equal features are searched for once. Groups that are large, or visited by many rows, are
+split over several tasks.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patrolgrid.session import materialize
 
-
-def _grid_setup(df: DataFrame, features: Sequence[str], grid_dims: int):
-    aggs = []
-    for i, c in enumerate(features):
-        aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    r = df.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    spans = sorted(
-        ((float(r[f"hi{i}"]) - float(r[f"lo{i}"]), c) for i, c in enumerate(features)), reverse=True
-    )
-    dims = [c for s, c in spans[:grid_dims]]
-    span = [max(s, 1e-12) for s, _ in spans[:grid_dims]]
-    return r["n"], dims, span
+#: Reference points: the square root of the number of rows, up to this many.
+MOST_GROUPS = 32_768
+#: Rows of a group that are compared in one task, and visiting rows.
+GROUP_ROWS, VISITING_ROWS = 4_096, 100_000
+#: Distances held in memory at a time.
+_AT_A_TIME = 2_000_000
+
+
+def _matrix(points: pa.Array) -> np.ndarray:
+    values = points.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(points), -1)
+
+
+def _chunks(n: int, width: int) -> Iterator[slice]:
+    step = max(1, _AT_A_TIME // max(width, 1))
+    return (slice(i, i + step) for i in range(0, n, step))
+
+
+def _squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of all rows of x to all of y, and what rounding may have added or taken."""
+    xx, yy = (x * x).sum(1), (y * y).sum(1)
+    return xx[:, None] + yy - 2 * (x @ y.T), 1e-12 * (xx[:, None] + yy.max(initial=0))
+
+
+def _distance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(x))
+    for a, b in zip(x.T, y.T):
+        total += (a - b) ** 2
+    return np.sqrt(total)
+
+
+class Groups:
+    """Reference points with the number of rows around each and the bounding boxes of these rows."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
+        self.rows = np.zeros(len(centres), np.int64)
+        self.low, self.high = np.full(centres.shape, np.inf), np.full(centres.shape, -np.inf)
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *(
+            _squares(points[s], self.centres)[0].argmin(1) for s in _chunks(len(points), len(self.centres)))])
+
+    def within(self, points: np.ndarray, bound: np.ndarray, probes: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """(row, group) for each group that can hold a point within ``bound`` of the row; with ``probes``,
+        only that many groups with the nearest reference points."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for s in _chunks(len(points), len(self.centres)):
+            if probes is not None:
+                order = np.argsort(_squares(points[s], self.centres)[0], axis=1)[:, :probes]
+                row, group = np.repeat(np.arange(len(order)), order.shape[1]), order.ravel()
+            else:
+                gap = np.zeros((len(points[s]), len(self.centres)))
+                for x, low, high in zip(points[s].T, self.low.T, self.high.T):
+                    gap += np.maximum(np.maximum(low - x[:, None], x[:, None] - high), 0) ** 2
+                row, group = np.nonzero((gap <= bound[s, None] ** 2 * (1 + 1e-9)) & (self.rows > 0))
+            found.append((row + s.start, group))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def far_bound(self, points: np.ndarray, k: int) -> np.ndarray:
+        """For each row, a distance within which whole groups with k rows lie."""
+        bounds = []
+        for x in points:
+            farthest = np.sqrt((np.maximum(np.abs(x - self.low), np.abs(self.high - x)) ** 2).sum(1))
+            order = np.argsort(farthest)
+            enough = np.searchsorted(np.cumsum(self.rows[order]), k)
+            bounds.append(farthest[order[enough]] if enough < len(order) else np.inf)
+        return np.array(bounds)
+
+
+def group_around_points(sites: DataFrame, n: int) -> tuple[DataFrame, Groups]:
+    """``sites`` with the number of their ``group``, and the groups."""
+    drawn = sites.orderBy(F.xxhash64("site"), "site").limit(min(MOST_GROUPS, math.isqrt(n) + 1)).select("point")
+    groups = Groups(np.array([r["point"] for r in drawn.collect()], float))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = groups.nearest(_matrix(batch.column("point")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group)], names=[*batch.schema.names, "group"])
+
+    assigned = materialize(sites.mapInArrow(assign, sites.withColumn("group", F.lit(0).cast("long")).schema))
+    each = range(groups.centres.shape[1])
+    boxes = assigned.groupBy("group").agg(
+        F.count("*"), F.array(*[F.min(F.get("point", F.lit(i))) for i in each]),
+        F.array(*[F.max(F.get("point", F.lit(i))) for i in each]))
+    for group, rows, low, high in boxes.collect():
+        groups.rows[group], groups.low[group], groups.high[group] = rows, low, high
+    return assigned, groups
+
+
+def _split(assigned: DataFrame, groups: Groups, shares: np.ndarray | None = None) -> DataFrame:
+    """``assigned`` with the ``block`` of their group that rows belong to, and the number of its ``shares``."""
+    sizes = pa.table({"group": np.arange(len(groups.rows)), "blocks": -(-groups.rows // GROUP_ROWS),
+                      "shares": np.ones(len(groups.rows), np.int64) if shares is None else shares})
+    known = assigned.sparkSession.createDataFrame(sizes)  # one row a group
+    return (assigned.join(F.broadcast(known), "group")
+            .withColumn("block", F.pmod(F.xxhash64("site"), "blocks")).drop("blocks"))
+
+
+def _bounded(assigned: DataFrame, groups: Groups, k: int) -> DataFrame:
+    """``site``, ``point`` and ``bound``, a distance within which k other sites are known to lie."""
+    def search(table: pa.Table) -> pa.Table:
+        points = _matrix(table["point"].combine_chunks())
+        bound = np.full(len(points), np.inf)
+        if len(points) > k:
+            for s in _chunks(len(points), len(points)):
+                square, error = _squares(points[s], points)
+                bound[s] = np.sqrt(np.maximum(np.partition(square, k, axis=1)[:, k], 0) + 2 * error[:, 0])
+        few = np.isinf(bound)
+        bound[few] = groups.far_bound(points[few], k + 1)
+        return pa.table([table["site"], table["point"], pa.array(bound)], names=["site", "point", "bound"])
+
+    schema = assigned.select("site", "point", F.lit(0.0).alias("bound")).schema
+    return materialize(_split(assigned, groups).groupBy("group", "block").applyInArrow(search, schema))
+
+
+def visits_per_group(bounded: DataFrame, groups: Groups, probes: int | None = None) -> np.ndarray:
+    """How many rows have to look into each group."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(groups.rows), np.int64)
+        for batch in batches:
+            _, group = groups.within(_matrix(batch.column("point")), batch.column("bound").to_numpy(), probes)
+            total += np.bincount(group, minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["group", "visits"])
+
+    visits = np.zeros(len(groups.rows), np.int64)
+    for group, n in bounded.mapInArrow(count, "group long, visits long").groupBy("group").sum("visits").collect():
+        visits[group] = n
+    return visits
+
+
+def _near_sites(assigned: DataFrame, bounded: DataFrame, groups: Groups, k: int, probes: int | None) -> DataFrame:
+    """``site``, ``keys`` of a site near it, and their ``distance``: at least the k nearest and itself."""
+    blocks = -(-groups.rows // GROUP_ROWS)
+    shares = np.maximum(-(-visits_per_group(bounded, groups, probes) // VISITING_ROWS), 1)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, group = groups.within(_matrix(batch.column("point")), batch.column("bound").to_numpy(), probes)
+            times = blocks[group]
+            block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            row, group = np.repeat(row, times), np.repeat(group, times)
+            for i in range(0, len(row), 10_000):
+                r, g = row[i:i + 10_000], group[i:i + 10_000]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.take(pa.array(r)).columns, pa.array(g), pa.array(block[i:i + 10_000]), pa.array(r % shares[g])],
+                    names=[*batch.schema.names, "group", "block", "share"])
+
+    long = lambda name: F.lit(0).cast("long").alias(name)
+    visitors = bounded.mapInArrow(visit, bounded.select("*", long("group"), long("block"), long("share")).schema)
+    hosts = _split(assigned, groups, shares).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+
+    def compare(visiting: pa.Table, hosting: pa.Table) -> pa.Table:
+        x, bound, y = _matrix(visiting["point"].combine_chunks()), visiting["bound"].to_numpy(), hosting["point"]
+        y = _matrix(y.combine_chunks()) if len(hosting) else np.zeros((0, x.shape[1] if len(x) else 0))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for s in _chunks(len(x) if len(y) else 0, len(y)):
+            square, error = _squares(x[s], y)
+            i, j = np.nonzero(square <= bound[s, None] ** 2 + 2 * error)
+            distance = _distance(x[s][i], y[j])
+            order = np.lexsort((distance, i))
+            i, j, distance = i[order], j[order], distance[order]
+            # Equal distances at the k-th place all stay, as keys decide between them.
+            last = np.minimum(np.searchsorted(i, i) + k, np.searchsorted(i, i, side="right") - 1)
+            near = distance <= distance[last]
+            found.append((i[near] + s.start, j[near], distance[near]))
+        i, j, distance = (np.concatenate(part) for part in zip(*found))
+        return pa.table([visiting["site"].take(pa.array(i)), hosting["keys"].take(pa.array(j)), pa.array(distance)],
+                        names=["site", "keys", "distance"])
+
+    unit = ["group", "block", "share"]
+    schema = assigned.select("site", "keys", F.lit(0.0).alias("distance")).schema
+    return visitors.groupBy(*unit).cogroup(hosts.groupBy(*unit)).applyInArrow(compare, schema)
 
 
 def nearest_neighbours(df: DataFrame, key: str, features: Sequence[str], k: int, *,
-                       exact: bool = True, levels: int = 2, grid_dims: int = 3,
-                       start_occupancy: float = 8.0) -> DataFrame:
+                       probes: int | None = None) -> DataFrame:
     """(key, rank, neighbour_key, distance): for each row its k nearest other rows,
     ranked by distance then smaller neighbour key. Rows with equal features are
-    at distance 0 and still count."""
-    base = materialize(df.select(key, *features))
-    n, dims, span = _grid_setup(base, features, grid_dims)
-    if exact:
-        return _exact_two_pass(base, key, features, k, dims, span, n, start_occupancy)
-    g = len(dims)
-    width = (math.prod(span) * start_occupancy / max(n, 1)) ** (1.0 / g)
-    full_width = max(span)
-    offsets = list(itertools.product((-1, 0, 1), repeat=g))
-    remaining = base.select(key, *features)
-    found = []
-    level = 0
-    while True:
-        w = float(width)
-        covers_all = w >= full_width
-        cells = [F.floor(F.col(d) / F.lit(w)) for d in dims]
-        cand_side = base.select(
-            F.col(key).alias("_nk"), *[F.col(c).alias(f"_n_{i}") for i, c in enumerate(features)],
-            F.explode(F.array(*[
-                F.struct(*[(cells[j] + F.lit(o[j])).alias(f"_c{j}") for j in range(g)]) for o in offsets
-            ])).alias("_cell"),
-        ).select("*", *[F.col(f"_cell._c{j}").alias(f"_c{j}") for j in range(g)]).drop("_cell")
-        query_side = remaining.select(
-            F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{i}") for i, c in enumerate(features)],
-            *[cells[j].alias(f"_c{j}") for j in range(g)],
-        )
-        dist = F.sqrt(sum(((F.col(f"_q_{i}") - F.col(f"_n_{i}")) ** 2 for i in range(len(features))), F.lit(0.0)))
-        pairs = query_side.join(cand_side, [f"_c{j}" for j in range(g)]).where(F.col("_qk") != F.col("_nk"))
-        w_rank = Window.partitionBy("_qk").orderBy("_d", "_nk")
-        top = pairs.select("_qk", "_nk", dist.alias("_d")).withColumn("rank", F.row_number().over(w_rank)).where(
-            F.col("rank") <= k
-        )
-        top = materialize(top)
-        summary = top.groupBy("_qk").agg(F.count(F.lit(1)).alias("_found"), F.max("_d").alias("_kth"))
-        if covers_all:
-            settled = summary
-        elif exact or level < levels:
-            settled = summary.where((F.col("_found") >= k) & (F.col("_kth") <= F.lit(w)))
-        else:
-            settled = summary  # approximate: keep what was found
-        settled_top = top.join(settled.select("_qk"), "_qk", "left_semi")
-        found.append(materialize(settled_top))
-        remaining = materialize(remaining.join(settled.select(F.col("_qk").alias(key)), key, "left_anti"))
-        if covers_all or remaining.isEmpty():
-            break
-        width *= 2.0
-        level += 1
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select(
-        F.col("_qk").alias(key), F.col("rank").cast("int"), F.col("_nk").alias("neighbour_" + key),
-        F.col("_d").alias("distance"),
-    )
-
-
-def _exact_two_pass(base: DataFrame, key: str, features: Sequence[str], k: int, dims, span, n: int,
-                    start_occupancy: float) -> DataFrame:
-    g = len(dims)
-    feats = list(features)
-    offsets = list(itertools.product((-1, 0, 1), repeat=g))
-    def distance():
-        return F.sqrt(sum(((F.col(f"_q_{i}") - F.col(f"_n_{i}")) ** 2 for i in range(len(feats))), F.lit(0.0)))
-
-    def query_cols(df):
-        return [F.col(key).alias("_qk"), *[F.col(c).alias(f"_q_{i}") for i, c in enumerate(feats)]]
-
-    def cand_cols():
-        return [F.col(key).alias("_nk"), *[F.col(c).alias(f"_n_{i}") for i, c in enumerate(feats)]]
-
-    # pass 1: an upper bound on each row's k-th distance
-    need = min(k, n - 1)
-    if need <= 0:
-        return base.sparkSession.createDataFrame(
-            [], f"{key} {base.schema[key].dataType.simpleString()}, rank int, neighbour_{key} "
-                f"{base.schema[key].dataType.simpleString()}, distance double"
-        )
-    width = (math.prod(span) * start_occupancy / max(n, 1)) ** (1.0 / g) / 2.0
-    full_width = max(span)
-    remaining = base
-    bounds = []
-    while True:
-        w = float(width)
-        covers_all = w >= full_width
-        cells = [F.floor(F.col(d) / F.lit(w)) for d in dims]
-        cand = base.select(*cand_cols(), F.explode(F.array(*[
-            F.struct(*[(cells[j] + F.lit(o[j])).alias(f"_c{j}") for j in range(g)]) for o in offsets
-        ])).alias("_cell")).select("*", *[F.col(f"_cell._c{j}").alias(f"_c{j}") for j in range(g)]).drop("_cell")
-        qry = remaining.select(*query_cols(remaining), *[cells[j].alias(f"_c{j}") for j in range(g)])
-        pairs = qry.join(cand, [f"_c{j}" for j in range(g)]).where(F.col("_qk") != F.col("_nk"))
-        ranked = pairs.select("_qk", distance().alias("_d"), "_nk").withColumn(
-            "_rn", F.row_number().over(Window.partitionBy("_qk").orderBy("_d", "_nk"))
-        ).where(F.col("_rn") <= need)
-        summary = ranked.groupBy("_qk").agg(F.count(F.lit(1)).alias("_found"), F.max("_d").alias("_r"))
-        settled = summary if covers_all else summary.where(F.col("_found") >= need)
-        settled = materialize(settled.select("_qk", "_r"))
-        bounds.append(settled)
-        remaining = materialize(remaining.join(settled.select(F.col("_qk").alias(key)), key, "left_anti"))
-        if covers_all or remaining.isEmpty():
-            break
-        width *= 2.0
-    bound = bounds[0]
-    for b in bounds[1:]:
-        bound = bound.unionByName(b)
-    bound = materialize(bound)
-    # pass 2: every row's box x +/- r, on a grid of the median bound
-    w2 = bound.select(F.percentile_approx("_r", 0.5, 1000)).first()[0] or 0.0
-    w2 = float(w2) if w2 > 0 else max(full_width / 64.0, 1e-9)
-    qry = base.join(bound.withColumnRenamed("_qk", key), key).select(*query_cols(base), "_r", *[
-        F.col(d).alias(f"_g{j}") for j, d in enumerate(dims)
-    ])
-    for j in range(g):
-        lo = F.floor((F.col(f"_g{j}") - F.col("_r")) / F.lit(w2))
-        hi = F.floor((F.col(f"_g{j}") + F.col("_r")) / F.lit(w2))
-        qry = qry.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
-    cand = base.select(*cand_cols(), *[F.floor(F.col(d) / F.lit(w2)).alias(f"_c{j}") for j, d in enumerate(dims)])
-    dim_index = {c: i for i, c in enumerate(feats)}
-    in_box = None
-    for j, d in enumerate(dims):
-        i = dim_index[d]
-        t = F.abs(F.col(f"_q_{i}") - F.col(f"_n_{i}")) <= F.col("_r")
-        in_box = t if in_box is None else in_box & t
-    pairs = qry.join(cand, [f"_c{j}" for j in range(g)]).where((F.col("_qk") != F.col("_nk")) & in_box)
-    near = pairs.select("_qk", "_nk", distance().alias("_d"), "_r").where(F.col("_d") <= F.col("_r"))
-    top = near.withColumn("rank", F.row_number().over(Window.partitionBy("_qk").orderBy("_d", "_nk"))).where(
-        F.col("rank") <= k
-    )
-    return top.select(
-        F.col("_qk").alias(key), F.col("rank").cast("int"), F.col("_nk").alias("neighbour_" + key),
-        F.col("_d").alias("distance"),
-    )
+    at distance 0 and still count. Features must be numbers without NULL or NaN.
+
+    With ``probes``, each row looks only into that many groups around the nearest reference
+    points: much cheaper, and most but not all neighbours are right.
+    """
+    rows = df.select(F.col(key).alias("key"), F.array(*[F.col(c).cast("double") for c in features]).alias("point"))
+    rows = materialize(rows)
+    # Of rows with equal features, the first k + 1 are enough to answer for all.
+    order = F.row_number().over(Window.partitionBy("point").orderBy("key"))
+    sites = materialize(rows.withColumn("order", order).where(F.col("order") <= k + 1)
+                        .groupBy("point").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+                        .withColumn("site", F.get("keys", F.lit(0))))
+    kind = df.schema[key].dataType.simpleString()
+    if not (n := sites.count()):
+        return df.sparkSession.createDataFrame(
+            [], f"{key} {kind}, rank int, neighbour_{key} {kind}, distance double")
+    assigned, groups = group_around_points(sites, n)
+    near = _near_sites(assigned, _bounded(assigned, groups, k), groups, k, probes)
+    ranked = near.select("site", "distance", F.explode("keys").alias("key")).withColumn(
+        "order", F.row_number().over(Window.partitionBy("site").orderBy("distance", "key")))
+    answers = ranked.where(F.col("order") <= k + 1).groupBy("site").agg(
+        F.sort_array(F.collect_list(F.struct("distance", "key"))).alias("near"))
+    others = F.slice(F.filter("near", lambda x: x["key"] != F.col("key")), 1, k)
+    return (rows.join(sites.select("point", "site"), "point").join(answers, "site")
+            .select("key", F.posexplode(others).alias("rank", "found"))
+            .select(F.col("key").alias(key), (F.col("rank") + 1).alias("rank"),
+                    F.col("found.key").alias(f"neighbour_{key}"), F.col("found.distance").alias("distance")))

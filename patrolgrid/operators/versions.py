@@ -28,7 +28,23 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports, ["id"], "updated_on")
 
 
-def merge_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Upsert ``batch`` into ``target``: a row replaces the stored one only when its
-    version is greater. Idempotent and order-free, since it keeps the maximum."""
-    return latest_per_key(target.unionByName(batch), keys, version)
+def known_versions(rows: DataFrame, key: str, version: str, arrived: str) -> DataFrame:
+    """Each version of a record with the days on which it was the newest one known.
+
+    ``arrived`` is a date. Copies of a version count as one that arrived with the first. ``valid_from``
+    is the day a version arrived and ``valid_to`` the day a newer one did, NULL if none has. Versions
+    that arrived with or after a newer one were never known as current and give no row. As these never
+    matter later either, the result can be merged with further rows in any order.
+    """
+    copies = Window.partitionBy(key, version).orderBy(arrived)
+    first = rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    order = Window.partitionBy(key).orderBy(F.col(arrived), F.col(version).desc())
+    newest_before = F.max(version).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    known = (first.withColumn("_before", newest_before)
+             .where(F.col("_before").isNull() | (F.col(version) > F.col("_before"))).drop("_before"))
+    return known.withColumn("valid_from", F.col(arrived)).withColumn("valid_to", F.lead(arrived).over(order))
+
+
+def known_on(history: DataFrame, day) -> DataFrame:
+    """The rows of a version history that were current at the end of ``day``."""
+    return history.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))

@@ -48,12 +48,17 @@ def add_calendar(df: DataFrame, ts: str = "date") -> DataFrame:
 
 
 def enrich(reports: DataFrame, stations: DataFrame) -> DataFrame:
-    """Located current reports with nearest station, distance and calendar features.
+    """Located current reports with nearest station, distance and calendar features."""
+    return enrich_rows(current_reports(reports), stations)
+
+
+def enrich_rows(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """The same for reports as they are, with one row per id.
 
     Rows whose x or y is missing or unparsable are dropped; an empty input gives an
     empty result with the same schema.
     """
-    typed = typed_reports(current_reports(reports)).where(
+    typed = typed_reports(reports).where(
         F.col("x_coordinate").isNotNull() & F.col("y_coordinate").isNotNull()
     )
     joined = nearest_facility(

@@ -14,7 +14,7 @@ from patrolgrid.plans.ingestion import REPORT_COLUMNS
 from patrolgrid.plans.preparation import PrepRun, feature_columns
 from patrolgrid.session import job_root
 from patrolgrid.sources import tables
-from patrolgrid.sources.landing import land_month, rolling_merge
+from patrolgrid.sources.landing import rolling_merge
 from patrolgrid.sources.runlog import log_metrics
 
 AS_OF = "2026-01-01"
@@ -25,8 +25,8 @@ def monthly_run(spark: SparkSession, source: str, as_of: str = AS_OF, first_run:
     """Land the month, fold it into the rolling year, and prepare the ML-ready pair."""
     root = job_root(spark, "monthly", source)
     reports = tables.incident_reports(spark, source)
-    land_month(spark, reports, f"{root}/landed", as_of, has_history=None)
-    merged = rolling_merge(spark, reports, f"{root}/snapshots", first_run, as_of).select(*REPORT_COLUMNS)
+    merged = rolling_merge(spark, reports, f"{root}/snapshots", first_run, as_of, landing_root=root)
+    merged = merged.select(*REPORT_COLUMNS)
     run = PrepRun(spark, root, merged, tables.stations(spark, source), as_of)
     run.ml_ready()
     return run
@@ -42,32 +42,21 @@ def monthly_ml_ready_run(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_funnel_of(run: PrepRun) -> DataFrame:
     """Rows and features per stage, with stage-to-stage and overall retention."""
-    spark = run.spark
-    tr, te = run.ml_ready()
-    stages = [
-        ("raw", run.raw),
-        ("enriched", run.enriched()),
-        ("split", run.split()),
-        ("outliers", run.outliers()),
-        ("encoded", run.encoded()),
-        ("scaled", run.scaled()),
-        ("balanced", run.balanced().unionByName(
-            run.scaled().where(F.col("split") == "test").drop("split")
-            .withColumn("is_synthetic", F.lit(False)), allowMissingColumns=True)),
-        ("ml_ready", tr.unionByName(te)),
-    ]
-    counts = None
-    for pos, (name, df) in enumerate(stages, start=1):
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(pos).alias("position"), F.lit(name).alias("stage"), "rows",
-            F.lit(len(feature_columns(df))).alias("features"),
-        )
-        counts = one if counts is None else counts.unionByName(one)
+    run.ml_ready()
+    raw = run.raw.agg(F.count("*")).first()[0]  # from the footers of the snapshot's files
+    counts = {stage: run.counts(stage) for stage in (
+        "enriched", "split", "outliers", "encoded", "scaled", "balanced", "ml_ready_train", "ml_ready_test")}
+    stages = [("raw", raw, len(feature_columns(run.raw)))]
+    stages += [(stage, *counts[stage][::2]) for stage in ("enriched", "split", "outliers", "encoded", "scaled")]
+    stages += [("balanced", counts["balanced"][0] + counts["scaled"][1], counts["balanced"][2]),
+               ("ml_ready", counts["ml_ready_train"][0] + counts["ml_ready_test"][0], counts["ml_ready_train"][2])]
+    counts = run.spark.createDataFrame([(i, *row) for i, row in enumerate(stages, start=1)],
+                                       "position int, stage string, rows long, features int")
     w = Window.orderBy("position")
     raw_rows = F.first("rows").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     prev = F.lag("rows").over(w)
     out = counts.select(
-        F.col("position").cast("int"), "stage", "rows", F.col("features").cast("int"),
+        "position", "stage", "rows", "features",
         F.when(prev.isNull(), F.lit(None).cast("double"))
         .when(prev == 0, F.lit(0.0)).otherwise(F.col("rows") / prev).alias("retention_prev"),
         F.when(raw_rows == 0, F.lit(0.0)).otherwise(F.col("rows") / raw_rows).alias("retention_overall"),

@@ -12,10 +12,11 @@ recomputing the whole lineage.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patrolgrid.config import PRESET, PrepConfig
@@ -70,11 +71,26 @@ class PrepRun:
         return read_snapshot(self.spark, self.root, stage, self.run_date)
 
     def _write(self, df: DataFrame, stage: str) -> DataFrame:
-        write_snapshot(df, self.root, stage, self.run_date)
-        out = self._read(stage)
-        counts = out.agg(F.count(F.lit(1)).alias("rows"))
-        log_metrics(counts.withColumn("features", F.lit(len(feature_columns(out)))), self.root, self.run_name, stage)
-        return out
+        """Write a stage, counting its rows on the way, and log the counts."""
+        rows = Observation()
+        test = F.count_if(F.col("split") == "test") if "split" in df.columns else F.lit(0)
+        write_snapshot(df.observe(rows, F.count("*").alias("rows"), test.alias("test_rows")), self.root, stage, self.run_date)
+        counts = [(rows.get["rows"], rows.get["test_rows"], len(feature_columns(df)))]
+        log_metrics(self.spark.createDataFrame(counts, "rows long, test_rows long, features long"), self.root,
+                    self.run_name, stage)
+        return self._read(stage)
+
+    def counts(self, stage: str) -> tuple[int, int, int]:
+        """Rows, rows of the test side and features of a written stage, as logged by ``_write``."""
+        names = ["rows", "test_rows", "features"]
+        logged = self.spark.read.parquet(f"{self.root}/run_metrics").where(
+            (F.col("run_name") == self.run_name) & (F.col("stage") == stage) & F.col("metric").isin(names))
+        found = dict(logged.groupBy("metric").agg(F.max_by("value", "logged_at")).collect())
+        if len(found) < len(names):  # stopped between writing and logging
+            stored = self._read(stage)
+            test = F.count_if(F.col("split") == "test") if "split" in stored.columns else F.lit(0)
+            return (*stored.agg(F.count("*"), test).first(), len(feature_columns(stored)))
+        return tuple(int(found[name]) for name in names)
 
     def _state_path(self, name: str) -> str:
         return f"{self.root}/state/{name}/run_date={self.run_date}"
@@ -186,6 +202,17 @@ class PrepRun:
         minority = True if n_true < n_false else False
         return train.where(F.col(label) == F.lit(minority)), minority, counts.get(minority, 0), counts.get(not minority, 0)
 
+    def neighbours(self) -> DataFrame:
+        """The nearest other minority rows of each minority row, found once for all that need them."""
+        if not self._done("neighbours"):
+            rows, _, size, _ = self.minority_train()
+            if size < self.cfg.smote_neighbours + 1:
+                raise TrainingInputError(
+                    f"need at least {self.cfg.smote_neighbours + 1} minority rows, found {size}")
+            write_snapshot(nearest_neighbours(rows, "id", self.features(), self.cfg.smote_neighbours), self.root,
+                           "neighbours", self.run_date)
+        return self._read("neighbours")
+
     def balanced(self) -> DataFrame:
         if not self._done("balanced"):
             out = self._write(self._balance(), "balanced")
@@ -217,13 +244,8 @@ class PrepRun:
         parts = real
         m_after = n_min
         if n_min < target:
-            if n_min < cfg.smote_neighbours + 1:
-                raise TrainingInputError(
-                    f"SMOTE needs at least {cfg.smote_neighbours + 1} minority rows, found {n_min}"
-                )
             minority = real.where(F.col(label) == F.lit(mino))
-            nbrs = nearest_neighbours(minority, "id", feats, cfg.smote_neighbours, exact=True)
-            synth = smote_rows(minority, "id", feats, nbrs, target - n_min, cfg.balance_seed)
+            synth = smote_rows(minority, "id", feats, self.neighbours(), target - n_min, cfg.balance_seed)
             synth = synth.select(F.lit(None).cast("long").alias("id"), F.lit(mino).alias(label), *feats,
                                  F.lit(True).alias("is_synthetic"))
             parts = parts.unionByName(synth)
@@ -253,15 +275,10 @@ class PrepRun:
             test = self.scaled().where(F.col("split") == "test")
             self._write(bal.select(*chosen, cfg.label), "ml_ready_train")
             self._write(test.select(*chosen, F.col(cfg.label)), "ml_ready_test")
-            scores = self.mi_scores()
-            log_metrics(
-                scores.agg(
-                    F.count_if("selected").alias("features_kept"),
-                    F.count_if(~F.col("selected")).alias("features_dropped"),
-                    (F.lit(100.0) * F.count_if(~F.col("selected")) / F.count(F.lit(1))).alias("percent_dropped"),
-                ),
-                self.root, self.run_name, "selection_report",
-            )
+            report = selection_report_of(self.mi_scores(), cfg.correlated_drop)
+            log_metrics(report, self.root, self.run_name, "selection_report")
+            report.select("selected_list", "dropped_list").write.mode("overwrite").json(
+                self._state_path("selected_features"))
         return self._read("ml_ready_train"), self._read("ml_ready_test")
 
 
@@ -330,9 +347,31 @@ def rank_selected(mi: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def selection_report_of(scores: DataFrame, correlated: Sequence[str]) -> DataFrame:
+    """One row: how many features were kept and dropped, and which. ``correlated`` ones were dropped unscored."""
+    unscored = scores.sparkSession.createDataFrame([(c,) for c in correlated], "feature string")
+    every = scores.unionByName(unscored, allowMissingColumns=True).withColumn("selected", F.coalesce("selected", F.lit(False)))
+    kept = F.array_sort(F.collect_list(F.when(F.col("selected"), F.struct("rank", "feature"))))
+    dropped = F.array_sort(F.collect_list(F.when(~F.col("selected"), F.col("feature"))))
+    found = every.agg(kept["feature"].alias("selected_list"), dropped.alias("dropped_list"))
+    n_kept, n_dropped = F.size("selected_list"), F.size("dropped_list")
+    return found.select(
+        (n_kept + n_dropped).alias("original_features"), n_kept.alias("selected_features"),
+        n_dropped.alias("dropped_features"),
+        F.coalesce(F.try_divide(100.0 * n_dropped, n_kept + n_dropped), F.lit(0.0)).alias("feature_reduction_pct"),
+        "selected_list", "dropped_list")
+
+
 # ---------------------------------------------------------------------- jobs
 
 
+def selection_report(spark: SparkSession, source: str) -> DataFrame:
+    """What feature selection kept, best first, and what it dropped."""
+    run = PrepRun.over_source(spark, source)
+    run.ml_ready()
+    return selection_report_of(run.mi_scores(), run.cfg.correlated_drop)
+
+
 def preprocess_and_split(spark: SparkSession, source: str) -> DataFrame:
     """De-duplicate, fill and complete the enriched incidents, then split them into
     an exact 80/20 pair stratified by arrest; writes both sides and a split report."""
@@ -423,24 +462,15 @@ def balance_report(spark: SparkSession, source: str) -> DataFrame:
     return balance_report_of(run.scaled().where(F.col("split") == "train"), run.balanced(), "arrest")
 
 
-def _minority(spark: SparkSession, source: str):
-    run = PrepRun.over_source(spark, source)
-    rows, _, n_min, _ = run.minority_train()
-    if n_min < 6:
-        raise ValueError(f"need at least 6 minority rows, found {n_min}")
-    return rows, run.features()
-
-
-def minority_nearest_neighbours(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+def minority_nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """Exact five nearest other minority rows of every minority train row."""
-    rows, feats = _minority(spark, source)
-    return nearest_neighbours(rows, "id", feats, k, exact=True)
+    return PrepRun.over_source(spark, source).neighbours()
 
 
 def approx_minority_neighbours(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
-    """Approximate five nearest minority neighbours (coarse grid rounds only)."""
-    rows, feats = _minority(spark, source)
-    return nearest_neighbours(rows, "id", feats, k, exact=False, levels=1)
+    """Approximate five nearest minority neighbours (the eight groups nearest to each row only)."""
+    run = PrepRun.over_source(spark, source)
+    return nearest_neighbours(run.minority_train()[0], "id", run.features(), k, probes=8)
 
 
 def select_features_by_mi(spark: SparkSession, source: str) -> DataFrame:

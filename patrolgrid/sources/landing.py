@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolgrid.functions import parse_event_time, utc_date
+from patrolgrid.functions import parse_event_time
 from patrolgrid.functions.parsing import to_day, utc_instant, wall_time
-from patrolgrid.sources.storage import list_children, path_exists
+from patrolgrid.sources.storage import list_children, path_exists, write_snapshot
 
 
 def month_before(day: dt.date) -> dt.date:
@@ -75,40 +75,63 @@ def month_starts(first, last) -> list[dt.date]:
     return out
 
 
+def pulled_on(day: dt.date) -> Column:
+    """Whether a row was pulled on ``day`` (UTC), as bounds that reach the scan."""
+    return (F.col("pulled_at") >= utc_instant(day)) & (F.col("pulled_at") < utc_instant(day + dt.timedelta(days=1)))
+
+
+def complete_runs(spark: SparkSession, snapshot_root: str) -> list[dt.date]:
+    """Run dates of the finished snapshots under a folder, oldest first."""
+    found = []
+    for name in list_children(spark, snapshot_root):
+        try:
+            day = dt.date.fromisoformat(name.removeprefix("run_date="))
+        except ValueError:
+            continue
+        if name == f"run_date={day}" and path_exists(spark, f"{snapshot_root}/{name}/_SUCCESS"):
+            found.append(day)
+    return sorted(found)
+
+
+def merge_into_latest(spark: SparkSession, batch: DataFrame, snapshot_root: str, run_date,
+                      window_days: int = 365) -> DataFrame:
+    """Append ``batch`` to the newest snapshot before ``run_date`` and keep the trailing window.
+
+    Columns are matched by name. One that either side lacks is NULL in that side's rows, so a portal
+    that adds, drops or reorders columns loses nothing. Only the newest snapshot is read, older ones
+    are not. The result is the snapshot of ``run_date``; if that exists already, it is left unchanged.
+    """
+    run_date = to_day(run_date)
+    path = f"{snapshot_root}/run_date={run_date}"
+    if run_date not in (known := complete_runs(spark, snapshot_root)):
+        earlier = [day for day in known if day < run_date]
+        if earlier:
+            newest = spark.read.parquet(f"{snapshot_root}/run_date={earlier[-1]}")
+            batch = newest.unionByName(batch, allowMissingColumns=True)
+        since = wall_time(run_date - dt.timedelta(days=window_days))
+        batch.where(parse_event_time("date") >= since).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).withColumn("run_date", F.lit(run_date))
+
+
 def rolling_merge(spark: SparkSession, reports: DataFrame, snapshot_root: str, first_run, as_of,
-                  window_days: int = 365) -> DataFrame:
+                  window_days: int = 365, landing_root: str | None = None) -> DataFrame:
     """Replay the monthly runs from ``first_run`` to ``as_of`` into the rolling table.
 
     The first run lands the trailing window; each later run lands the rows pulled
     on its own day with events in the month since the previous run (so a record
     pulled late for an earlier month is missed, as an incremental load misses it).
-    snapshot(r) = snapshot(previous) + landed(r), keeping events >= r - window.
-    Each snapshot is a ``run_date=`` partition; one that exists is left unchanged.
+    With ``landing_root``, each run's rows are first written there, a folder per run, and merged from it.
     """
     event = parse_event_time("date")
     runs = month_starts(first_run, as_of)
-    prev = None
-    for r in runs:
-        path = f"{snapshot_root}/run_date={r.isoformat()}"
-        if not path_exists(spark, path + "/_SUCCESS"):
-            if prev is None:
-                landed = select_landing(reports, r - dt.timedelta(days=window_days), r, r + dt.timedelta(days=1))
-                base = landed
-            else:
-                landed = reports.where(
-                    (utc_date("pulled_at") == F.lit(r)) & (event >= wall_time(prev)) & (event < wall_time(r))
-                )
-                base = spark.read.parquet(f"{snapshot_root}/run_date={prev.isoformat()}").unionByName(landed)
-            snap = base.where(event >= wall_time(r - dt.timedelta(days=window_days)))
-            snap.write.mode("overwrite").parquet(path)
-        prev = r
-    return spark.read.parquet(f"{snapshot_root}/run_date={runs[-1].isoformat()}").withColumn(
-        "run_date", F.lit(runs[-1])
-    )
-
-
-def latest_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """The snapshot with the greatest ``run_date`` (partition pruning reads only it)."""
-    snaps = spark.read.parquet(snapshot_root)
-    latest = snaps.select(F.max("run_date")).scalar()
-    return snaps.where(F.col("run_date") == latest)
+    for before, day in zip([None, *runs], runs):
+        if day in complete_runs(spark, snapshot_root):
+            continue
+        if before is None:
+            landed = select_landing(reports, day - dt.timedelta(days=window_days), day, day + dt.timedelta(days=1))
+        else:
+            landed = reports.where(pulled_on(day) & (event >= wall_time(before)) & (event < wall_time(day)))
+        if landing_root:
+            landed = spark.read.parquet(write_snapshot(landed, landing_root, "landed", day))
+        merge_into_latest(spark, landed, snapshot_root, day, window_days)
+    return spark.read.parquet(f"{snapshot_root}/run_date={runs[-1]}").withColumn("run_date", F.lit(runs[-1]))

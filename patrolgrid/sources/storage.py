@@ -56,6 +56,21 @@ def mark_done(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete state of a small or slowly changing table, None before the first."""
+    complete = [n for n in list_children(spark, root) if n.startswith("state=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
+    return spark.read.parquet(f"{root}/{max(complete)}") if complete else None
+
+
+def write_state(df: DataFrame, root: str) -> DataFrame:
+    """Make ``df`` the newest state. It counts once it is complete, so a stop leaves the one before."""
+    spark = df.sparkSession
+    numbers = [int(n.removeprefix("state=")) for n in list_children(spark, root) if n.startswith("state=")]
+    path = f"{root}/state={max(numbers, default=0) + 1:09d}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 OWNER_MARK = "_written_by_patrolgrid"
 
 

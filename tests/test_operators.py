@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from patrolgrid.operators import metrics, sampling, selection
+from patrolgrid.operators import metrics, neighbours, sampling, selection
 from patrolgrid.operators.cleaning import drop_duplicate_rows, median_fill_values
 from patrolgrid.operators.encoding import CategoryEncoder, StandardScaler
 from patrolgrid.operators.nearest import nearest_facility
@@ -164,7 +164,7 @@ def test_knn_approx_recall(spark):
     df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double, c double, d double, e double")
     feats = ["a", "b", "c", "d", "e"]
     exact = {(r["id"], r["neighbour_id"]) for r in nearest_neighbours(df, "id", feats, 5).collect()}
-    approx = nearest_neighbours(df, "id", feats, 5, exact=False, levels=1).collect()
+    approx = nearest_neighbours(df, "id", feats, 5, probes=8).collect()
     hits = len(exact & {(r["id"], r["neighbour_id"]) for r in approx})
     assert hits / len(exact) >= 0.9
     assert {r["id"] for r in approx} == set(range(400))
@@ -230,3 +230,34 @@ def test_knn_fewer_rows_than_k(spark):
     assert sorted(got[1]) == [(1, 2), (2, 3)] and len(got[2]) == 2 and len(got[3]) == 2
     one = spark.createDataFrame([(1, 0.0, 0.0)], "id long, a double, b double")
     assert nearest_neighbours(one, "id", ["a", "b"], 5).count() == 0
+
+
+def _neighbour_rows(spark, x):
+    return spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)],
+                                 "id long, " + ", ".join(f"f{i} double" for i in range(x.shape[1])))
+
+
+def test_knn_with_outliers_and_a_crowded_group(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 50)
+    monkeypatch.setattr(neighbours, "VISITING_ROWS", 120)
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.normal(size=(400, 3)), rng.normal(size=(300, 3)) * 1e-3 + 5,  # a third in one dense place
+                        np.full((200, 3), 7.0), rng.normal(size=(6, 3)) * 1e5])  # equal rows, and outliers
+    got = {}
+    for r in nearest_neighbours(_neighbour_rows(spark, x), "id", ["f0", "f1", "f2"], 5).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"], r["distance"]))
+    for i, row in enumerate(x):
+        distance = np.sqrt((row[0] - x[:, 0]) ** 2 + (row[1] - x[:, 1]) ** 2 + (row[2] - x[:, 2]) ** 2)
+        best = [j for j in np.lexsort((np.arange(len(x)), distance)) if j != i][:5]
+        assert sorted(got[i]) == [(n + 1, j, distance[j]) for n, j in enumerate(best)]
+
+
+def test_knn_compares_a_falling_share_of_pairs(spark):
+    shares = []
+    for n in (500, 8000):
+        x = np.random.default_rng(4).normal(size=(n, 4))
+        rows = _neighbour_rows(spark, x).selectExpr("id AS site", "array(id) AS keys", "array(f0, f1, f2, f3) AS point")
+        assigned, groups = neighbours.group_around_points(rows, n)
+        visits = neighbours.visits_per_group(neighbours._bounded(assigned, groups, 5), groups)
+        shares.append((visits * groups.rows).sum() / n ** 2)
+    assert shares[1] < shares[0] / 2
