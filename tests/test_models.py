@@ -5,10 +5,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from patrolgrid.config import PRESET
 from patrolgrid.operators import boosting, scoring
 from patrolgrid.operators import training as T
 from patrolgrid.plans import models, serving
+from patrolgrid.plans.preparation import PrepRun
 from patrolgrid.session import job_root
+from patrolgrid.sources import tables
 
 
 def _pair(spark, small):
@@ -112,7 +115,49 @@ def test_requests_are_scored_by_the_tuned_model(spark, small):
     explained = serving.score_with_explanation(spark, small)
     assert rounded.count() == explained.count() == valid.count()
     assert not explained.where("prediction_label != if(prediction = 1, 'Arrest', 'No Arrest')").count()
+    assert models.served_model(spark, small)[0].version == rec.version
+
+
+def test_importances_are_those_of_the_training_job(spark, small):
+    train, _ = models.ml_ready_pair(spark, small)
     ranks = models.feature_importance(spark, small).orderBy("rank").collect()
-    assert {r["feature"] for r in ranks} == set(rec.features)
+    assert {r["feature"] for r in ranks} == set(train.columns) - {"arrest"}
     assert sum(r["importance"] for r in ranks) == pytest.approx(1)
-    assert models.served_model(spark, small)[0].version == rec.version
+
+
+def test_raw_incidents_get_the_features_of_the_preparation_run(spark, small):
+    scored = serving.score_raw_incidents(spark, small).toPandas()
+    asked = tables.scoring_requests(spark, small).where("incident_id IS NOT NULL").select("request_id").distinct().count()
+    assert len(scored) == asked == scored["request_id"].nunique()
+    ok = scored[scored["status"] == "ok"]
+    assert ((ok["probability"] >= 0.5) == ok["prediction"]).all() and ok["probability"].notna().all()
+    assert scored.loc[scored["status"] == "error", list(PRESET.serving_features) + ["probability"]].isna().all(axis=None)
+    prepared = PrepRun.over_source(spark, small).scaled().toPandas().set_index("id")
+    both = ok[ok["incident_id"].isin(prepared.index)]
+    assert len(both) > 100
+    for feature in PRESET.serving_features:
+        assert np.allclose(both[feature].astype(float), prepared.loc[both["incident_id"], feature].astype(float), atol=1e-9)
+
+
+@pytest.mark.parametrize("wins, expected", [
+    (False, [["previous_champion"], ["baseline", "champion"], [], ["challenger"]]),
+    (True, [[], ["baseline", "previous_champion"], [], ["champion"]])])
+def test_aliases_after_a_new_version(spark, wins, expected):
+    versions = spark.createDataFrame([(1, "a", ["previous_champion"]), (2, "b", ["baseline", "champion"]),
+                                      (3, "c", ["challenger"])], "version int, run_id string, aliases array<string>")
+    rows = models.with_new_version(versions, "d", wins).orderBy("version").collect()
+    assert [r["aliases"] for r in rows] == expected and rows[-1]["version"] == 4
+
+
+def test_retraining_leaves_one_champion(spark, small):
+    before = {r["version"]: r for r in tables.model_versions(spark, small).where("model_name = 'arrest_model'").collect()}
+    rows = {r["version"]: r for r in models.retrain_and_promote(spark, small).collect()}
+    new = max(rows)
+    assert set(rows) == {*before, new} and new == max(before) + 1 and [v for v, r in rows.items() if r["is_new"]] == [new]
+    champions = [v for v, r in rows.items() if "champion" in r["aliases"]]
+    old = next(v for v, r in before.items() if "champion" in r["aliases"])
+    assert champions == [new if rows[new]["test_mcc"] > (rows[old]["test_mcc"] or 0) else old]
+    assert all(rows[v]["run_id"] == r["run_id"] for v, r in before.items())
+    registry = T.ModelRegistry(spark, job_root(spark, "models", small))
+    saved = registry.newest("arrest_model", list(PRESET.serving_features))
+    assert saved.run_id == rows[new]["run_id"] and registry.load(saved)
