@@ -11,7 +11,7 @@ with about one term each; those are the ones that part of a text can still agree
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrolgrid.llm.expressions import let, words
@@ -19,14 +19,13 @@ from patrolgrid.llm.expressions import let, words
 #: Share of all documents that a term of the lexicon occurs in.
 RAREST, COMMONEST = 0.0002, 0.05
 LEVELS, PARTS = 6, 32
-#: Levels with more terms than this are left out: any edit changes all of their subsets.
+#: Levels with more terms than this are left out, but for the last: any edit changes all of their subsets.
 MOST_TERMS = 4 * PARTS
 #: A level with fewer subsets in use says too little on its own.
 LEAST_USED = 8
 #: Terms are told apart by so many ids in the lexicon, a bitmap of 128 KiB at any corpus size. In
 #: a larger vocabulary rare words share ids, and the band applies to what they occur in together.
 IDS = 2 ** 20
-ROWS_PER_RANGE = 1000
 
 
 def terms(text: Column) -> Column:
@@ -68,7 +67,8 @@ def fingerprint(text: Column, known: Column) -> Column:
 
     def level(found: Column, k: int) -> Column:
         own = F.filter(found, lambda t: bits(t, 40, 4 ** k) == 0) if k else found
-        return let(own, lambda some: F.when(F.size(some).between(1, MOST_TERMS), parts(some)).otherwise(unused))
+        most = MOST_TERMS if k < LEVELS - 1 else 2 ** 31 - 1
+        return let(own, lambda some: F.when(F.size(some).between(1, most), parts(some)).otherwise(unused))
 
     def hashes(found: Column) -> Column:
         return F.flatten(F.array(*[level(found, k) for k in range(LEVELS)]))
@@ -102,54 +102,3 @@ def fingerprint_text(hashes: Column) -> Column:
     """Four hexadecimal digits per subset; dashes where the text has no term."""
     return F.array_join(F.transform(hashes, lambda h: F.when(h < 0, "----").otherwise(
         F.lower(F.lpad(F.hex(h), 4, "0")))), "")
-
-
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``docs`` with a struct ``next``: ``columns`` of the row after it by falling ``key``.
-
-    The last row's next is the first. Rows are dealt out by ranges of the key; the first row of
-    each range is also copied to the end of the range before it, so no range needs another and
-    no task sees all rows.
-    """
-    n = docs.select(key).count()
-    ranges = max(1, min(65_536, n // ROWS_PER_RANGE))
-    shares = [i / ranges for i in range(1, ranges + 1)]
-    found = docs.agg(F.percentile_approx(key, shares, max(10_000, 10 * ranges)).alias("tops")).first()["tops"]
-    tops = sorted(set(found or [0]))
-    size = int(len(tops) ** 0.5) + 1
-    groups = [tops[i:i + size] for i in range(0, len(tops), size)]
-
-    # A range holds the keys up to its top. The top is looked up in two steps of equal length.
-    below = lambda values: F.size(F.filter(values, lambda top: top < F.col(key)))
-    group = let(below(F.lit([g[-1] for g in groups])), lambda g: g * size + below(F.get(F.lit(groups), g)))
-    at = F.coalesce(group, F.lit(0))
-    home = F.struct(F.col("at").alias("range"), F.lit(0).alias("copy"))
-    guard = F.struct(((F.col("at") + 1) % len(tops)).alias("range"), F.lit(1).alias("copy"))
-    dealt = (docs.withColumn("at", at)
-             .withColumn("place", F.explode(F.when(F.get(F.lit(tops), F.col("at")) == F.col(key), F.array(home, guard))
-                                            .otherwise(F.array(home)))))
-    order = Window.partitionBy("place.range").orderBy(
-        "place.copy", F.desc_nulls_last(key), *[F.xxhash64(c) for c in columns])
-    return (dealt.withColumn("next", F.lead(F.struct(*columns)).over(order))
-            .where("place.copy = 0").drop("at", "place"))
-
-
-def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose second half comes from the
-    next document, with their likeness to each other and to the next document's."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = F.broadcast(lexicon(docs))
-    print_of = lambda text: fingerprint(text, F.col("lexicon"))
-    printed = docs.crossJoin(known).select("doc_id", "text", print_of(F.col("text")).alias("print"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
-    found = with_next(printed, "doc_id", ["text", "print"]).crossJoin(known).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "print", F.col("next.print").alias("next"),
-        let(edited, lambda e: F.struct(F.sha2(e, 256).alias("sha"), print_of(e).alias("print"))).alias("edited"))
-    return found.select(
-        "doc_id", "n_chars", F.col("edited.sha").alias("edited_sha256"),
-        fingerprint_text(F.col("print")).alias("fingerprint"),
-        fingerprint_text(F.col("edited.print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited.print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next")).alias("near_next"))

@@ -27,9 +27,15 @@ HEXADECIMAL = "[0-9a-f]{24,}"
 #: Alphabets and placeholders look random. They acquit the part between = / _ - that they are in, not its neighbours.
 HARMLESS = "(?i:abcdefghij|0123456789|example|placeholder|xxxxxx)"
 #: Strings worth measuring: long, and with a digit. Words of prose have none.
-CANDIDATE = ("(?<![A-Za-z0-9+])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0-9])"
+#: A long run without digits is taken whole, to be dismissed at once and not at each of its characters.
+CANDIDATE = ("(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]{1000,}+(?![0-9])|"
+             "(?<![A-Za-z0-9+])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0-9])"
              f"(?:[/_=-]++|(?![A-Za-z0-9+]*?{HARMLESS})[A-Za-z0-9+]++)++")
 WINDOW = 20
+#: Strings are measured in parts of this length, which overlap so that no window is lost.
+PART = 60
+#: Matches are put together so many at a time, as an array is copied whenever one is added.
+MATCHES = 300
 #: Class of characters of a candidate -> bits per character from which a window is random.
 LEAST_BITS = {"^[0-9a-fA-F]+$": 3.0, "^[0-9A-Z]+$|^[0-9a-z]+$": 3.6, "": 3.8}
 #: Harmless strings as a whole: UUIDs, numbers and dates, and what has no digit.
@@ -52,10 +58,15 @@ def _spans(text: Column, pattern: str, kind: str, least: int = 0, sign: str = ""
                             end.alias("end"), F.get(found, i).alias("string"))
             return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-        empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,string:string>>)")
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1),
-                           F.struct(F.lit(0).alias("at"), empty.alias("spans")), step,
-                           lambda acc: acc["spans"])
+        def some(acc: Column, first: Column) -> Column:
+            last = F.least(first + MATCHES - 1, F.size(found) - 1)
+            start = F.struct(acc["at"].alias("at"), none.alias("spans"))
+            return let(F.aggregate(F.sequence(first, last), start, step), lambda new: F.struct(
+                new["at"].alias("at"), F.concat(acc["parts"], F.array(new["spans"])).alias("parts")))
+
+        start = F.struct(F.lit(0).alias("at"), F.filter(F.array(none), lambda _: F.lit(False)).alias("parts"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1, F.lit(MATCHES)), start, some,
+                           lambda acc: F.flatten(acc["parts"]))
 
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,string:string>>)")
     matches = let(F.split(text, pattern, -1), lambda pieces: let(
@@ -66,38 +77,39 @@ def _spans(text: Column, pattern: str, kind: str, least: int = 0, sign: str = ""
     return F.when(text.rlike(sign) & text.rlike(pattern) if sign else text.rlike(pattern), matches).otherwise(none)
 
 
-def window_entropy(string: Column) -> Column:
+def _part_entropy(string: Column) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``WINDOW`` characters in a row.
 
     The window slides by one character: the counts of the character that leaves and of the one
     that enters change the sum of n log2(n), and nothing else is counted again.
     """
-    def part(n: Column) -> Column:
-        return F.when(n <= 1, F.lit(0.0)).otherwise(n * F.log2(F.greatest(n, F.lit(1))))
+    total = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+    more = F.lit([0.0] + [b - a for a, b in zip(total, total[1:])])  # what the n-th of a character adds
 
     def times(char: Column, start: Column, length: Column) -> Column:
-        window = F.substring(string, start + 1, length)
-        return F.length(window) - F.length(F.replace(window, char, F.lit("")))
+        return let(F.substring(string, start + 1, length), lambda window: F.length(window) - F.length(
+            F.replace(window, char, F.lit(""))))
 
     def step(acc: Column, i: Column) -> Column:
         first = F.greatest(i - WINDOW + 1, F.lit(0))
         leaves = times(F.substring(string, i - WINDOW + 1, F.lit(1)), i - WINDOW, F.lit(WINDOW))
         enters = times(F.substring(string, i + 1, F.lit(1)), first, i - first)
-        total = (acc["sum"] - F.when(i >= WINDOW, part(leaves) - part(leaves - 1)).otherwise(F.lit(0.0))
-                 + part(enters + 1) - part(enters))
-        bits = F.when(i >= WINDOW - 1, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(total.alias("sum"), F.greatest(acc["most"], bits).alias("most"))
+        changed = acc["sum"] - F.when(i >= WINDOW, F.get(more, leaves)).otherwise(F.lit(0.0)) + F.get(more, enters + 1)
+        return let(changed, lambda new: F.struct(new.alias("sum"), F.when(
+            i >= WINDOW - 1, F.least(new, acc["least"])).otherwise(acc["least"]).alias("least")))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1),
-                       F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("most")), step,
-                       lambda acc: acc["most"])
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(total[-1]).alias("least"))
+    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, step,
+                       lambda acc: F.lit(math.log2(WINDOW)) - acc["least"] / WINDOW)
 
 
 def _random_looking(string: Column) -> Column:
     least = F.lit(None).cast("double")
     for characters, bits in reversed(LEAST_BITS.items()):
         least = F.when(string.rlike(characters), F.lit(bits)).otherwise(least)
-    return ~string.rlike(ALLOWED) & (window_entropy(string) >= least)
+    part = f"(?=(.{{1,{PART}}})).{{1,{PART - WINDOW + 1}}}"
+    parts = F.regexp_extract_all(string, F.lit(part), F.lit(1))
+    return ~string.rlike(ALLOWED) & let(least, lambda bits: F.exists(parts, lambda p: _part_entropy(p) >= bits))
 
 
 def secret_spans(text: Column) -> Column:

@@ -1,11 +1,11 @@
 """Small made-up texts, with odd rows, through every operator."""
 
-import hashlib
 import os
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from patrolgrid.llm import (conversations, fingerprints, licenses, near_duplicates, packing, page_text, quality, secrets,
                             tokens, url_filter)
@@ -160,11 +160,23 @@ def test_secrets_beside_harmless_or_known_strings(spark):
     assert masked == {0: "[SECRET]", 1: "EXAMPLE_[SECRET]", 2: "[SECRET]placeholder", 3: texts[3], 4: texts[4], 5: texts[5]}
 
 
-def test_fingerprints(spark, tmp_path):
-    texts = [prose(i) for i in range(6)] + [None, "", texts_equal := prose(0)]
-    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    rows = fingerprints.document_fingerprints(spark, str(tmp_path)).toPandas().set_index("doc_id")
-    assert rows.fingerprint[0] == rows.fingerprint[8] and rows.fingerprint[0] != rows.fingerprint[1]
-    half = len(texts_equal) // 2
-    edited = texts_equal[:len(texts_equal) - half]
-    assert rows.edited_sha256[8] == hashlib.sha256(edited.encode()).hexdigest()  # the next text is empty
+def test_fingerprints(spark):
+    texts = [*(prose(i) for i in range(6)), None, "", prose(0), prose(1) + " more",
+             *(" ".join(f"{a}{i}" for i in range(150_000)) for a in "xy")]
+    docs = documents(spark, texts)
+    printed = docs.crossJoin(fingerprints.lexicon(docs)).select("doc_id", fingerprints.fingerprint(
+        F.col("text"), F.col("lexicon")).alias("print"))
+    prints = {r["doc_id"]: r["print"] for r in printed.collect()}
+    assert prints[0] == prints[8] != prints[1] and prints[6] == prints[7]
+    assert prints[10] != prints[11] and set(prints[10]) != {-1}  # very long texts of different words
+    pairs = spark.createDataFrame([(prints[1], prints[9]), (prints[1], prints[2])], "a array<int>, b array<int>")
+    near, far = [r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert near > 0.8 and near > far  # the texts have most of their few words in common
+
+
+def test_secrets_in_very_long_strings(spark):
+    # Made-up strings of characters.
+    drawn = np.random.default_rng(7).choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"), 400_000)
+    texts = ["".join(drawn), "-" * 400_000, "=" * 400_000 + "1", "line " + "-" * 40 + "\n" + "ab1" * 50_000]
+    spans = documents(spark, texts).select(secrets.spans_text(secrets.secret_spans(F.col("text"))))
+    assert [r[0] for r in spans.collect()] == ["entropy:0:400000", "", "", "hex:46:150046"]
