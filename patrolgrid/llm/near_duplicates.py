@@ -8,9 +8,12 @@ register with the probability Jaccard similarity of their shingles.
 
 Texts with equal words are one node from the start. Nodes that agree in a band of registers meet
 in a bucket, where each is compared with one pivot only, the node that meets most others; so a
-bucket of n nodes costs n comparisons. Buckets that still hold unconnected nodes get other pivots
-until these find no more links. That connects large groups cheaply. What is unconnected then is
-joined on rare shingles, which leaves out no similar pair.
+bucket of n nodes costs n comparisons. Buckets that still hold unconnected nodes get another pivot.
+That connects large groups cheaply. What is unconnected then is joined on rare shingles, which
+leaves out no similar pair.
+
+Whole texts are never moved between tasks: the shingles of texts that meet others are written once,
+as sets of short numbers, and these are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolgrid.llm.expressions import bitmap, has_bit
 from patrolgrid.llm.staging import stage
 from patrolgrid.llm.tokens import text_groups
 
@@ -33,6 +37,11 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 25, 5
 #: Shingles are counted in so many slots to tell rare ones from common ones, in 8 MB at any corpus size.
 SLOTS = 2 ** 20
+#: How often buckets get a pivot before what is unconnected is joined on rare shingles.
+PIVOTS = 2
+#: Which texts or nodes a step needs is told by this many bits (4 MB), at any corpus size. When most
+#: of them are set, more rows than needed are read, and a join drops them.
+BITS = 2 ** 25
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -93,17 +102,22 @@ def signatures(shingle: np.ndarray, text: np.ndarray, n: int, registers: int) ->
     return owner.reshape(n, registers)
 
 
+def _nodes(found: np.ndarray, text: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A number for each text that follows from its shingles and their order."""
+    return np.add.reduceat(mixed(found + (np.arange(len(text)) - begins[text]).astype(np.uint64)), begins).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in text_groups(batch.column(2)):
             found, text = shingles(texts)
             begins = np.searchsorted(text, np.arange(len(texts)))
-            node = np.add.reduceat(mixed(found + (np.arange(len(text)) - begins[text]).astype(np.uint64)), begins)
+            node = _nodes(found, text, begins)
             owner = signatures(found, text, len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
             keys = mixed((owner * _FACTORS[:ROWS]).sum(2) + np.arange(BANDS, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [*(c.slice(done, len(texts)) for c in batch.columns[:2]), pa.array(node.view(np.int64)),
+                [*(c.slice(done, len(texts)) for c in batch.columns[:2]), pa.array(node),
                  pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())],
                 names=["id_key", "text_key", "node", "bands"])
             done += len(texts)
@@ -112,14 +126,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node and its different shingles, shortened to 32 bits, in order."""
     for batch in batches:
-        done = 0
-        for texts in text_groups(batch.column(1)):
+        for texts in text_groups(batch.column(0)):
             found, text = shingles(texts)
             begins = np.searchsorted(text, np.arange(len(texts) + 1))
             sets = [np.unique((found[a:b] >> np.uint64(32)).astype("<u4")).tobytes() for a, b in zip(begins, begins[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), pa.array(sets, pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array(_nodes(found, text, begins[:-1])), pa.array(sets, pa.binary())],
                                              names=["node", "shingles"])
-            done += len(texts)
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +225,20 @@ def _keys(text: Column) -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64(text).alias("text_key")]
 
 
+def _among(rows: DataFrame, number: Column, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``number`` is one of ``wanted``, and a few others. No row is moved for it."""
+    kept = rows.crossJoin(F.broadcast(bitmap(wanted, BITS)))
+    return kept.where(has_bit(F.col("bits"), number, BITS)).drop("bits")
+
+
+def _sets_of(rows: DataFrame, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its different shingles. Only one text of each node is looked at, where it lies."""
+    one = F.min(F.xxhash64("id_key", "text_key"))
+    wanted = sketches.groupBy("node").agg(one.alias("number")).join(nodes, "node", "left_semi")
+    texts = _among(rows.select("id_key", "text_key", "text"), F.xxhash64("id_key", "text_key"), wanted.select("number"))
+    return texts.select("text").mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"])
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """A row for each row of ``docs``: ``doc_id``, ``text_key`` and ``class_id``.
 
@@ -228,45 +254,47 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = meetings.groupBy("key").count().where("count > 1")
     meetings = stage(meetings.join(sizes, "key"))
     reach = meetings.groupBy("node").agg(F.sum("count").alias("reach"))
-    first_of = sketches.groupBy("node").agg(F.min(F.struct("id_key", "text_key")).alias("of"))
-
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        needed = stage(nodes.join(first_of, "node").select("node", "of.*"))
-        return stage(rows.join(needed, ["id_key", "text_key"]).dropDuplicates(["node"])
-                     .select("node", "text").mapInArrow(_shingle_sets, "node long, shingles binary"))
+    sets = stage(_sets_of(rows, sketches, reach))
 
     def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("number"))
+        own = _among(sets, F.col("node"), needed)
+        side = lambda name: own.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
         return stage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
                      .mapInArrow(_similar, "a long, b long"))
 
-    links = roots = tested = None
-    while True:
-        if roots is None:
-            members = meetings.select("key", "node").join(reach, "node").withColumn("root", F.col("node"))
-            order = F.struct("reach", "node", "root")
-        else:
-            members = meetings.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            order = F.struct(F.xxhash64("key", "node", F.lit(tested.count())).alias("reach"), "node", "root")
-        pivots = members.groupBy("key").agg(F.max(order).alias("pivot"), F.min("root").alias("low"),
-                                            F.max("root").alias("high")).where("low < high")
+    def unfinished(roots: DataFrame | None) -> DataFrame:
+        """``key``, ``node`` and ``root`` in the buckets that hold more than one root."""
+        own = F.col("node").alias("root") if roots is None else F.coalesce("root", "node").alias("root")
+        members = meetings if roots is None else meetings.join(roots, "node", "left")
+        members = members.select("key", "node", own)
+        several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        return stage(members.join(several.select("key"), "key"))
+
+    links = tested = roots = None
+    members = unfinished(None)
+    for turn in range(PIVOTS):
+        rank = F.col("reach") if turn == 0 else F.xxhash64("key", "node", F.lit(turn))
+        ranked = members.join(reach, "node") if turn == 0 else members
+        pivots = ranked.groupBy("key").agg(F.max(F.struct(rank.alias("rank"), "node", "root")).alias("pivot"))
         pairs = (members.join(pivots, "key").where("root != pivot.root")
                  .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
         pairs = stage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        new = similar(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()))
-        found = new.count()
-        links = new if links is None else links.union(new)
-        if not found and tested is not None or pairs.isEmpty():
+        new = similar(pairs, sets)
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            roots = components(links)
+            members = unfinished(roots)
+        if members.isEmpty():
             break
         tested = pairs if tested is None else tested.union(pairs)
-        roots = components(links)
 
-    unconnected = stage(members.join(pivots.select("key"), "key").select("node", "root").distinct())
-    if not unconnected.isEmpty():
-        sets = sets_of(unconnected.select("node"))
-        new = similar(unconnected_pairs(sets.join(unconnected, "node")), sets)
+    unconnected = members.select("node", "root").distinct()
+    if not members.isEmpty():
+        own = _among(sets, F.col("node"), members.select(F.col("node").alias("number"))).join(unconnected, "node")
+        new = similar(unconnected_pairs(stage(own)), sets)
         if not new.isEmpty():
-            roots = components(links.union(new))
+            roots = components(new if links is None else links.union(new))
 
     members = sketches.select("id_key", "text_key", "node")
     if roots is not None:
