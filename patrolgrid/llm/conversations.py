@@ -15,6 +15,8 @@ from patrolgrid.llm.staging import stage
 #: Turns that are hashed, and rendered, together; longer conversations take several rows.
 TURNS = 1024
 TEMPLATE = "<|{role}|>\n{text}<|end|>\n"
+#: What every mark of the template starts with, and what stands for it where a speaker wrote it.
+MARK, WRITTEN_MARK = "<|", "< |"
 
 
 def longest_conversations(turns: DataFrame) -> DataFrame:
@@ -46,9 +48,12 @@ def render_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     """``conv_id``, ``part``, ``n_turns`` and ``text`` of each of the longest conversations.
 
     A part holds up to ``TURNS`` turns; the text of a conversation is that of its parts in order.
+    Marks that roles or texts contain are written apart, so no text can pass for a turn of its own.
+    Several texts for one turn follow each other in alphabetical order. An empty table gives no rows.
     """
     before, between, after = template.replace("{role}", "\0").replace("{text}", "\0").split("\0")
-    shown = F.concat(F.lit(before), F.coalesce("role", F.lit("")), F.lit(between), F.coalesce("text", F.lit("")), F.lit(after))
+    said = lambda column: F.replace(F.coalesce(column, F.lit("")), F.lit(MARK), F.lit(WRITTEN_MARK))
+    shown = F.concat(F.lit(before), said("role"), F.lit(between), said("text"), F.lit(after))
     rows = (turns.select("conv_id", "turn", "role", "text").distinct()
             .join(longest_conversations(turns), "conv_id", "left_semi"))
     parts = rows.groupBy("conv_id", F.floor(F.coalesce("turn", F.lit(-1)) / TURNS).alias("part")).agg(
