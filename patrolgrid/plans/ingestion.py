@@ -3,13 +3,10 @@ record revisions and CSV export."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolgrid.functions import utc_date
-from patrolgrid.functions.parsing import to_day
 from patrolgrid.session import job_root
 from patrolgrid.sources import tables
 from patrolgrid.sources.csvio import read_csv, write_csv
@@ -82,9 +79,3 @@ def csv_export_round_trip(spark: SparkSession, source: str, root: str | None = N
 
 
 CSV_EXPORT_ROUND_TRIP_SQL = "SELECT * FROM incident_reports"
-
-
-def monthly_runs(first_run, as_of) -> list[dt.date]:
-    from patrolgrid.sources.landing import month_starts
-
-    return month_starts(to_day(first_run), to_day(as_of))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from patrolgrid.functions import month_start, utc_date
 from patrolgrid.operators import metrics
-from patrolgrid.operators.versions import latest_per_key
 from patrolgrid.sources import tables
 
 GROUP = ["model_alias", "model_version"]

@@ -29,7 +29,7 @@ from patrolgrid.plans.reports import raw_profile_of
 from patrolgrid.session import job_root, materialize
 from patrolgrid.sources import tables
 from patrolgrid.sources.runlog import log_metrics
-from patrolgrid.sources.storage import path_exists, read_snapshot, snapshot_done, snapshot_path, write_snapshot
+from patrolgrid.sources.storage import path_exists, read_snapshot, snapshot_done, write_snapshot
 
 RUN_DATE = "2026-01-01"
 SPLIT_COLUMNS = [
