@@ -4,7 +4,9 @@ Every text is a weighted set of five-word shingles. Its signature comes from exp
 times: a shingle of weight w arrives at random registers at rate w, and each register keeps the
 shingle that came first. Shingles stop as soon as they are later than every register's first,
 so a signature costs about as much for a long text as for a short one. Two texts agree in a
-register with the probability Jaccard similarity of their shingles.
+register with the probability Jaccard similarity of their shingles. Here each different shingle of a
+text weighs the same, which makes that the share of shingles they have in common: the measure by
+which pairs are verified. A sentence repeated a hundred times doesn't hide what two texts share.
 
 Texts with equal words are one node from the start. Nodes that agree in a band of registers meet
 in a bucket, where each is compared with one pivot only, the node that meets most others; so a
@@ -13,7 +15,7 @@ That connects large groups cheaply. What is unconnected then is joined on rare s
 leaves out no similar pair.
 
 Whole texts are never moved between tasks: the shingles of texts that meet others are written once,
-as sets of short numbers, and these are compared.
+as sets of numbers, and these are compared.
 """
 
 from __future__ import annotations
@@ -82,9 +84,13 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(found), text
 
 
-def signatures(shingle: np.ndarray, text: np.ndarray, n: int, registers: int) -> np.ndarray:
-    """An (n, registers) array of the first shingle to arrive in each register of each text."""
-    _, at, weight = np.unique(mixed(shingle + mixed(text.astype(np.uint64))), return_index=True, return_counts=True)
+def signatures(shingle: np.ndarray, text: np.ndarray, n: int, registers: int, power: float = 0.0) -> np.ndarray:
+    """An (n, registers) array of the first shingle to arrive in each register of each text.
+
+    A shingle weighs its number of occurrences in the text to the given power.
+    """
+    _, at, count = np.unique(mixed(shingle + mixed(text.astype(np.uint64))), return_index=True, return_counts=True)
+    weight = count ** power
     shingle, text = shingle[at], text[at]
     first = np.full(n * registers, np.inf)
     owner = np.zeros(n * registers, np.uint64)
@@ -124,12 +130,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Node and its different shingles, shortened to 32 bits, in order."""
+    """Node and its different shingles, in order."""
     for batch in batches:
         for texts in text_groups(batch.column(0)):
             found, text = shingles(texts)
             begins = np.searchsorted(text, np.arange(len(texts) + 1))
-            sets = [np.unique((found[a:b] >> np.uint64(32)).astype("<u4")).tobytes() for a, b in zip(begins, begins[1:])]
+            sets = [np.unique(found[a:b]).astype("<u8").tobytes() for a, b in zip(begins, begins[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(_nodes(found, text, begins[:-1])), pa.array(sets, pa.binary())],
                                              names=["node", "shingles"])
 
@@ -137,7 +143,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         def enough(a: pa.Scalar, b: pa.Scalar) -> bool:
-            x, y = np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4")
+            x, y = np.frombuffer(a.as_py(), "<u8"), np.frombuffer(b.as_py(), "<u8")
             if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
                 return False
             both = len(np.intersect1d(x, y, assume_unique=True))
@@ -148,14 +154,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
-    return shingles % np.uint32(SLOTS)
+    return (shingles % np.uint64(SLOTS)).astype(np.int64)
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
         for shingles in batch.column(0):
-            np.add.at(counts, _slots(np.frombuffer(shingles.as_buffer(), "<u4")), 1)
+            np.add.at(counts, _slots(np.frombuffer(shingles.as_buffer(), "<u8")), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
@@ -175,13 +181,13 @@ def unconnected_pairs(sets: DataFrame) -> DataFrame:
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, root, shingles in zip(*batch.columns):
-                found = np.frombuffer(shingles.as_buffer(), "<u4")
+                found = np.frombuffer(shingles.as_buffer(), "<u8")
                 n = counts[_slots(found)]
                 order = np.lexsort((found, n))[:len(found) - math.ceil(SIMILARITY * len(found) - 1e-6) + 1]
                 rest = len(found) - np.arange(len(order))
                 some = n[order] > 1
                 if some.any():
-                    columns = found[order][some].astype(np.int64), rest[some]
+                    columns = found[order][some].view(np.int64), rest[some]
                     same = [np.full(some.sum(), x) for x in (node.as_py(), root.as_py(), len(found))]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, (*columns, *same))],
                                                      names=["shingle", "rest", "node", "root", "size"])
@@ -244,7 +250,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents are in one class if a chain of texts leads from one to the other in which each has
     a similarity of at least 0.8 to the next. ``class_id`` is the least ``doc_id`` of the class,
-    NULL last. NULL counts as an empty text, and all empty texts are copies of each other.
+    NULL last. NULL counts as an empty text, and all empty texts are copies of each other. Texts of any
+    length are read whole, and an empty table has no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", *_keys(text), text.alias("text"))
