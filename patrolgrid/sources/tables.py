@@ -112,6 +112,16 @@ RUN_METRICS = T.StructType(
     ]
 )
 
+RUN_IMPORTANCES = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("importance", T.DoubleType()),
+        T.StructField("step", T.LongType()),
+        T.StructField("logged_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "incident_reports": INCIDENT_REPORTS,
     "stations": STATIONS,
@@ -120,6 +130,7 @@ SCHEMAS = {
     "arrest_outcomes": ARREST_OUTCOMES,
     "model_versions": MODEL_VERSIONS,
     "run_metrics": RUN_METRICS,
+    "run_importances": RUN_IMPORTANCES,
 }
 
 
@@ -158,3 +169,7 @@ def model_versions(spark: SparkSession, base: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "run_metrics")
+
+
+def run_importances(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "run_importances")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["incident_reports", "stations", "scoring_requests", "prediction_log",
-          "arrest_outcomes", "model_versions", "run_metrics"]
+          "arrest_outcomes", "model_versions", "run_metrics", "run_importances"]
 
 
 @pytest.fixture(scope="session")
