@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from patrolgrid.config import PRESET
@@ -31,6 +32,19 @@ def test_saved_model_predicts_the_same(spark, small, tmp_path):
     assert m["auc"] > 0.5 and -1 <= m["mcc"] <= 1
 
 
+def test_leaderboard_ranks_every_learner_after_an_observed_query(spark, tmp_path, monkeypatch):
+    rows = spark.range(400).select((F.col("id") % 20).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b"))
+    rows = rows.withColumn("arrest", F.col("a") + F.col("b") > 12)
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 400
+    monkeypatch.setattr(models, "ml_ready_pair", lambda *_: (rows, rows))
+    monkeypatch.setitem(T.LEARNERS, "gradient_boosted_trees", lambda: T.GBTClassifier(
+        featuresCol=T.FEATURES_COL, labelCol=T.LABEL_COL, maxIter=2))
+    board = models.model_leaderboard(spark, str(tmp_path)).collect()
+    assert {r["learner"] for r in board} == set(T.LEARNERS) and all(r["mcc"] > 0.5 for r in board)
+
+
 def test_search_marks_one_best_and_draws_in_range(spark, small):
     train, _ = _pair(spark, small)
     feats = [c for c in train.columns if c != "arrest"]
