@@ -1,12 +1,14 @@
 """Operators checked against brute force on small hand-made tables."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from patrolgrid.functions.special import digamma_value
 from patrolgrid.operators import metrics, neighbours, sampling, selection
 from patrolgrid.operators.cleaning import drop_duplicate_rows, median_fill_values
 from patrolgrid.operators.encoding import CategoryEncoder, StandardScaler
@@ -14,6 +16,7 @@ from patrolgrid.operators.nearest import nearest_facility
 from patrolgrid.operators.neighbours import nearest_neighbours
 from patrolgrid.operators.quantiles import exact_median, kth_smallest
 from patrolgrid.operators.versions import latest_per_key
+from patrolgrid.session import shared_root
 
 
 def test_nearest_tie_goes_to_lower_id(spark):
@@ -212,6 +215,32 @@ def test_correlation_constant_gives_null(spark):
     assert abs(got2[("a", "b")] - got[("a", "b")]) < 1e-12
 
 
+def test_mutual_information_stores_little_more_than_the_values(spark):
+    folder = Path(shared_root(spark))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    names = ["a", "b", "c", "d"]
+    df = spark.range(50_000).select(*[F.rand(i).alias(c) for i, c in enumerate(names)], (F.col("id") % 3 == 0).alias("y"))
+    before = stored()
+    assert selection.mutual_information(df, names, "y").count() == 4
+    assert stored() - before < 30 * 50_000 * len(names)
+
+
+def test_mutual_information_counts_neighbours_across_ranges(spark):
+    """A rare label's neighbours lie many ranges away, with rows of the other label between them."""
+    x = np.concatenate([np.random.default_rng(3).random(3000), [0.1, 0.45, 0.52, 0.9]])
+    y = np.arange(len(x)) >= 3000
+    x[y] += 2 * (x[y] > 0.8)
+    df = spark.createDataFrame(pd.DataFrame({"x": x, "y": y}))
+    got = selection.mutual_information(df, ["x"], "y", jitter=0.0, buckets=50).first()["mi"]
+    total = 0.0
+    for i in range(len(x)):
+        same = np.sort(np.abs(x[y == y[i]] - x[i]))
+        total += digamma_value(max(1, int((np.abs(x - x[i]) < same[3]).sum())))
+    sizes = np.where(y, 4, 3000)
+    expect = digamma_value(len(x)) + digamma_value(3) - np.mean([digamma_value(n) for n in sizes]) - total / len(x)
+    assert abs(got - max(expect, 0)) < 1e-6
+
+
 def test_mutual_information_independent_of_bucket_count(spark):
     rng = np.random.default_rng(4)
     y = rng.random(2000) < 0.3
