@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolgrid.functions import coerce_double, parse_event_time
@@ -15,37 +17,51 @@ FEET, DAYS = 1000, 14
 def recent_activity(events: DataFrame, feet: float = FEET, days: int = DAYS) -> DataFrame:
     """Per event, how many others happened within ``feet`` in the ``days`` before it, in all and of its own type.
 
-    ``events`` has ``id``, ``x``, ``y``, ``at`` (timestamp_ntz) and ``type``. Events are never paired.
-    Places, which many events share, are paired with places nearby that had events in the same or the
-    previous period of ``days``. Each event is then handed to the places near it, where a running
-    window counts. So a crowded place costs as much as its events, and its periods are spread over tasks.
+    ``events`` has ``id``, ``x``, ``y``, ``at`` (timestamp_ntz) and ``type``. Each event is sent to the few
+    squares and periods whose events it can be near to, and counted there, so what is shuffled grows with
+    the events and not with the pairs of them. Events at one place share one search.
     """
-    day, cell = F.unix_date(F.to_date("at")), lambda c: F.floor(F.col(c) / feet)
-    second = F.expr("CAST(extract(SECOND FROM at) * 1000000 AS long)")
-    events = events.select("id", "x", "y", "at", "type", F.floor(day / days).alias("period"),
-                           (day.cast("long") * 86_400_000_000 + F.hour("at").cast("long") * 3_600_000_000
-                            + F.minute("at").cast("long") * 60_000_000 + second).alias("micros"))
-    places = events.select("x", "y", "period").distinct()
-    around = lambda c: F.explode(F.array(*[cell(c) + i for i in (-1, 0, 1)]))
-    asking = (places.select(F.col("x").alias("to_x"), F.col("y").alias("to_y"), F.col("period").alias("to_period"),
-                            "x", "y").withColumn("cell_x", around("x")).withColumn("cell_y", around("y")).drop("x", "y"))
-    telling = places.select("x", "y", "period", cell("x").alias("cell_x"), cell("y").alias("cell_y"),
-                            F.explode(F.array("period", F.col("period") + 1)).alias("to_period"))
-    apart = (F.col("x") - F.col("to_x")) ** 2 + (F.col("y") - F.col("to_y")) ** 2
-    near = telling.join(asking, ["cell_x", "cell_y", "to_period"]).where(apart <= feet ** 2).drop("cell_x", "cell_y")
+    side, span = 2 * feet, 2 * days
+    day = F.unix_date(F.to_date("at"))
+    own = {"cell_x": F.floor(F.col("x") / side), "cell_y": F.floor(F.col("y") / side), "period": F.floor(day / span)}
+    around = lambda c: F.explode(F.sequence(F.floor((F.col(c) - feet) / side), F.floor((F.col(c) + feet) / side)))
+    told = (events.select("id", "x", "y", "at", "type").withColumn("cell_x", around("x")).withColumn("cell_y", around("y"))
+            .withColumn("period", F.explode(F.sequence(F.floor(day / span), F.floor((day + days) / span)))))
+    asks = (F.col("cell_x") == own["cell_x"]) & (F.col("cell_y") == own["cell_y"]) & (F.col("period") == own["period"])
+    width = days * 86_400_000_000
 
-    target = ["to_x", "to_y", "to_period"]
-    told = (events.join(near, ["x", "y", "period"]).groupBy(*target, "at", "micros", "type")
-            .agg(F.count("*").alias("n")).withColumn("id", F.lit(None).cast(events.schema["id"].dataType)))
-    asked = events.select(F.col("x").alias("to_x"), F.col("y").alias("to_y"), F.col("period").alias("to_period"),
-                          "at", "micros", "type", F.lit(0).cast("long").alias("n"), "id")
-    before = (-days * 86_400_000_000, -1)
-    here = Window.partitionBy(*target).orderBy("micros").rangeBetween(*before)
-    same = Window.partitionBy(*target, "type").orderBy("micros").rangeBetween(*before)
-    return told.select(*asked.columns).union(asked).select(
-        "id", "n", F.coalesce(F.sum("n").over(here), F.lit(0)).alias("nearby_reports"),
-        F.coalesce(F.sum("n").over(same), F.lit(0)).alias("nearby_same_type"),
-        F.max(F.when(F.col("n") > 0, F.col("at"))).over(here).alias("last_nearby_at")).where("n = 0").drop("n")
+    def count(table: pa.Table) -> pa.Table:
+        table = table.sort_by("at")
+        x, y, at = table["x"].to_numpy(), table["y"].to_numpy(), table["at"].cast(pa.int64()).to_numpy()
+        kind = table["type"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64) + 1
+        since = at - at[0]
+        typed = kind * (since[-1] + 1) + since  # in order of type, then time
+        order = np.argsort(typed, kind="stable")
+        x_typed, y_typed, typed_sorted = x[order], y[order], typed[order]
+        asking = np.flatnonzero(table["asks"].to_numpy())
+        asking = asking[np.lexsort((y[asking], x[asking]))]
+        moved = np.flatnonzero((np.diff(x[asking]) != 0) | (np.diff(y[asking]) != 0)) + 1
+        total, same, last = (np.zeros(len(asking), np.int64) for _ in range(3))
+        starts = [0, *moved.tolist(), len(asking)]
+        for start, end in zip(starts, starts[1:]):
+            rows = asking[start:end]
+            if not len(rows):
+                continue
+            here_x, here_y = x[rows[0]], y[rows[0]]
+            times = since[(x - here_x) ** 2 + (y - here_y) ** 2 <= feet ** 2]
+            before = np.searchsorted(times, since[rows])
+            total[start:end] = before - np.searchsorted(times, since[rows] - width)
+            if len(times):
+                last[start:end] = times[before - 1]
+            times = typed_sorted[(x_typed - here_x) ** 2 + (y_typed - here_y) ** 2 <= feet ** 2]
+            first = typed[rows] - np.minimum(width, since[rows])
+            same[start:end] = np.searchsorted(times, typed[rows]) - np.searchsorted(times, first)
+        return pa.table([table["id"].take(pa.array(asking)), pa.array(total), pa.array(same), pa.array(
+            last + at[0], mask=total == 0).cast(pa.timestamp("us"))], names=found.names)
+
+    found = events.select("id", F.lit(0).cast("long").alias("nearby_reports"), F.lit(0).cast("long").alias(
+        "nearby_same_type"), F.col("at").alias("last_nearby_at")).schema
+    return told.withColumn("asks", asks).groupBy(*own).applyInArrow(count, found)
 
 
 def recent_nearby_activity(spark: SparkSession, source: str) -> DataFrame:

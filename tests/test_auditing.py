@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,21 @@ def test_activity_limits(spark):
     found = {r["id"]: tuple(r)[1:] for r in activity.recent_activity(events).collect()}
     assert found[1] == (2, 1, rows[5][3]) and found[3] == (2, 1, rows[5][3])
     assert found[4] == (0, 0, None) and found[2] == (1, 1, rows[3][3]) and len(found) == 6
+
+
+def test_crowded_surroundings_are_counted_without_pairing_events(spark, capsys):
+    rng = np.random.default_rng(7)
+    x, y, minute, kind = rng.integers(0, 3000, 800), rng.integers(-1500, 1500, 800), rng.integers(0, 60_000, 800), rng.integers(0, 3, 800)
+    events = spark.createDataFrame([(i, float(a), float(b), int(m), str(t)) for i, (a, b, m, t) in enumerate(
+        zip(x, y, minute, kind))], "id long, x double, y double, m int, type string").select(
+        "id", "x", "y", F.expr("timestamp_ntz'2025-03-01 00:00:00' + make_dt_interval(0, 0, m)").alias("at"), "type")
+    counted = activity.recent_activity(events)
+    counted.explain()
+    assert "Join" not in capsys.readouterr().out
+    before = (minute[:, None] > minute) & (minute[:, None] - minute <= 14 * 1440)
+    near = before & ((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 <= 1000 ** 2)
+    same = near & (kind[:, None] == kind)
+    got = {r["id"]: (r["nearby_reports"], r["nearby_same_type"], r["last_nearby_at"]) for r in counted.collect()}
+    start = dt.datetime(2025, 3, 1)
+    assert got == {i: (near[i].sum(), same[i].sum(), start + dt.timedelta(minutes=int(minute[near[i]].max())) if near[i].any()
+                       else None) for i in range(800)}
