@@ -1,8 +1,11 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from patrolgrid.plans import models, reports
+from patrolgrid.plans.preparation import PrepRun
+from patrolgrid.session import shared_root
 from patrolgrid.sources import csvio, keyed, landing, tables
 
 
@@ -50,3 +53,13 @@ def test_repeating_the_first_landing_keeps_the_year(spark, small, tmp_path):
     incidents = tables.incident_reports(spark, small).where(F.col("pulled_at").isNotNull())
     first = lambda: landing.land_month(spark, incidents, str(tmp_path / "landing"), dt.date(2025, 1, 1))[1].count()
     assert first() == first() > 0
+
+
+def test_completed_rows_are_stored_once_as_a_stage(spark, small, tmp_path):
+    run = PrepRun(spark, str(tmp_path), tables.incident_reports(spark, small), tables.stations(spark, small))
+    run.enriched()
+    checkpoints = lambda: set(Path(shared_root(spark)).rglob("rdd-*"))
+    before = checkpoints()
+    rows = run.completed().count()
+    assert rows > 0 and checkpoints() == before
+    assert run.completed().count() == rows
