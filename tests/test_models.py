@@ -1,13 +1,14 @@
 """Model machinery: fit, save/load, metrics, search bookkeeping and scoring."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from patrolgrid.config import PRESET
-from patrolgrid.operators import boosting, scoring
+from patrolgrid.operators import boosting, scoring, trees
 from patrolgrid.operators import training as T
 from patrolgrid.plans import models, serving
 from patrolgrid.plans.preparation import PrepRun
@@ -61,6 +62,22 @@ def test_search_marks_one_best_and_draws_in_range(spark, small):
     assert best is not None
 
 
+def test_trees_are_the_same_however_many_tasks_grow_them(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(25_000, 4))
+    table = pd.DataFrame(x, columns=list("abcd")).assign(_label=(x[:, 0] * x[:, 1] + x[:, 2] > 0).astype(float))
+    rows = spark.createDataFrame(table).repartition(3).localCheckpoint()
+    learner = trees.BoostedTrees(list("abcd"), "_label", trees=3, depth=9, step=0.3, min_gain=0.1, min_rows=2)
+    whole = learner.fit(rows)
+    monkeypatch.setattr(trees, "TASK_ROWS", 2000)
+    parts = learner.fit(rows)
+    assert [len(t.child) for t in whole.trees] == [len(t.child) for t in parts.trees]
+    assert len(whole.trees[0].child) > 100
+    scored = [m.transform(rows).orderBy(*"abcd").select("probability").collect() for m in (whole, parts)]
+    assert np.allclose(*[[r["probability"][1] for r in s] for s in scored], atol=1e-4)
+    assert T.side_metrics(parts.transform(rows), "_label")["accuracy"] > 0.85
+
+
 def test_folds_are_balanced():
     y = np.arange(300) % 5 == 0
     fold = T.fold_numbers(y, 3, 7)
