@@ -17,6 +17,7 @@ from patrolgrid.operators.neighbours import nearest_neighbours
 from patrolgrid.operators.quantiles import exact_median, kth_smallest
 from patrolgrid.operators.versions import latest_per_key
 from patrolgrid.session import shared_root
+from patrolgrid.sources import storage
 
 
 def test_nearest_tie_goes_to_lower_id(spark):
@@ -98,6 +99,15 @@ def test_exact_split_sizes_any_partitioning(spark, border_limit, monkeypatch):
     assert a.count() == 1000
 
 
+def test_split_and_stored_rows_stay_spread(spark, tmp_path, monkeypatch):
+    rows = sampling.exact_split(spark.range(0, 80_000, 1, 8), "id", None, 0.2, 42)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) <= 10_000
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", 100)
+    path = storage.write_snapshot(spark.range(0, 1000, 1, 1), str(tmp_path), "rows", "2026-01-01")
+    assert len(list(Path(path).glob("*.parquet"))) == 10 and spark.read.parquet(path).count() == 1000
+
+
 def test_exact_split_rejects_single_row_class(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, False)], "id long, y boolean")
     with pytest.raises(ValueError):
