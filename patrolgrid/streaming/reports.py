@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from patrolgrid.functions import parse_event_time
 from patrolgrid.functions.parsing import to_day, wall_time
 from patrolgrid.operators.versions import latest_per_key
-from patrolgrid.sources.keyed import merge_batch, read_current
+from patrolgrid.sources.keyed import merge_batch, merged_table, read_current
 from patrolgrid.sources.storage import path_exists
 
 
@@ -58,7 +58,7 @@ def upsert_latest(spark: SparkSession, path: str, schema: StructType, out_root:
         merge_batch(spark, target, batch, epoch, list(keys), version)
 
     _run(file_stream(spark, path, schema, files_per_batch), fold, f"{out_root}/checkpoint")
-    cur = read_current(spark, target)
+    cur = merged_table(spark, target, list(keys), version)
     return spark.createDataFrame([], schema) if cur is None else cur.select(*schema.fieldNames())
 
 
