@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from patrolgrid.functions import parse_event_time
 from patrolgrid.functions.parsing import to_day, wall_time
 from patrolgrid.operators.versions import latest_per_key
-from patrolgrid.sources.keyed import merge_batch, merged_table, read_current
+from patrolgrid.sources.keyed import merge_batch, merged_rows, merged_table, read_current
 from patrolgrid.sources.storage import path_exists
 
 
@@ -66,9 +66,10 @@ def daily_counts_stream(spark: SparkSession, path: str, schema: StructType, out_
                         files_per_batch: int = 1) -> DataFrame:
     """Daily counts of ids on the event day of their current version.
 
-    State is a versioned table (id, updated_on, day); each micro-batch computes
+    State is a merged table (id, updated_on, day); each micro-batch computes
     which ids changed version, moves them from their old day to their new one as
-    -1/+1 deltas, and writes new state and counts versions keyed by the batch id.
+    -1/+1 deltas, and writes a new counts version keyed by the batch id. Only the
+    changed ids are added to the state.
     """
     state_root, counts_root = f"{out_root}/state", f"{out_root}/counts"
 
@@ -77,34 +78,32 @@ def daily_counts_stream(spark: SparkSession, path: str, schema: StructType, out_
             spark, f"{state_root}/v={epoch:09d}/_SUCCESS"
         )
 
-    def prior(root: str, epoch: int, empty_schema: str) -> DataFrame:
-        from patrolgrid.sources.keyed import _versions
-
-        vs = [v for v in _versions(spark, root) if v < epoch]
-        return spark.read.parquet(f"{root}/v={vs[-1]:09d}") if vs else spark.createDataFrame([], empty_schema)
-
     def fold(batch: DataFrame, epoch: int) -> None:
         if done(epoch):
             return
         rows = batch.select("id", "updated_on", F.to_date(parse_event_time("date")).alias("day"))
         latest = latest_per_key(rows, ["id"], "updated_on")
-        state = prior(state_root, epoch, "id long, updated_on timestamp_ntz, day date")
-        counts = prior(counts_root, epoch, "day date, reports long")
-        changed = latest.alias("n").join(state.alias("o"), "id", "left").where(
-            F.col("o.updated_on").isNull() | (F.col("n.updated_on") > F.col("o.updated_on"))
-        ).select("id", F.col("n.day").alias("new_day"), F.col("o.day").alias("old_day"),
-                 F.col("n.updated_on").alias("updated_on"))
-        deltas = changed.where(F.col("new_day").isNotNull()).select(F.col("new_day").alias("day"), F.lit(1).alias("d")) \
-            .unionByName(changed.where(F.col("old_day").isNotNull()).select(F.col("old_day").alias("day"), F.lit(-1).alias("d")))
+        state = merged_rows(spark, state_root, epoch)
+        if state is None:
+            state = spark.createDataFrame([], rows.schema)
+        counts = read_current(spark, counts_root, epoch)
+        if counts is None:
+            counts = spark.createDataFrame([], "day date, reports long")
+        known = state.select("id", F.struct("updated_on", "day").alias("old"))
+        # Both sides are dealt by id already, so the newest state of an id is found without another shuffle.
+        changed = latest.join(known, "id", "left").groupBy("id", "updated_on", "day").agg(F.max("old").alias("old")).where(
+            F.col("old.updated_on").isNull() | (F.col("updated_on") > F.col("old.updated_on")))
+        changes = f"{out_root}/changes/v={epoch:09d}"
+        changed.write.mode("overwrite").parquet(changes)
+        changed = spark.read.parquet(changes)
+        deltas = changed.select("day", F.lit(1).alias("d")).unionByName(
+            changed.select(F.col("old.day").alias("day"), F.lit(-1).alias("d"))).where(F.col("day").isNotNull())
         new_counts = (
             counts.select("day", F.col("reports").alias("d")).unionByName(deltas)
             .groupBy("day").agg(F.sum("d").cast("long").alias("reports")).where(F.col("reports") > 0)
         )
-        new_state = state.join(changed.select("id"), "id", "left_anti").unionByName(
-            changed.select("id", "updated_on", F.col("new_day").alias("day"))
-        )
         new_counts.write.mode("overwrite").parquet(f"{counts_root}/v={epoch:09d}")
-        new_state.write.mode("overwrite").parquet(f"{state_root}/v={epoch:09d}")
+        merge_batch(spark, state_root, changed.drop("old"), epoch, ["id"], "updated_on")
 
     _run(file_stream(spark, path, schema, files_per_batch), fold, f"{out_root}/checkpoint")
     cur = read_current(spark, counts_root)

@@ -1,6 +1,9 @@
 """Tables that streams keep up to date batch by batch."""
 
+import datetime as dt
+
 from patrolgrid.sources import keyed
+from patrolgrid.streaming import reports
 
 
 def test_a_batch_does_not_rewrite_the_whole_table(spark, tmp_path):
@@ -18,3 +21,17 @@ def test_a_batch_does_not_rewrite_the_whole_table(spark, tmp_path):
     for _ in range(2):
         table = keyed.merged_table(spark, root, ["id"], "version")
         assert {r["id"]: (r["version"], r["x"]) for r in table.collect()} == expected and table.count() == len(expected)
+
+
+def test_daily_counts_follow_revisions_over_many_batches(spark, tmp_path):
+    schema = "id long, updated_on timestamp_ntz, date string"
+    at = lambda day: dt.datetime(2025, 1, day)
+    for b in range(1, 11):
+        # Id 0 moves on by a day with each batch; an old version of it and a new id arrive too.
+        rows = [(0, at(b + 1), f"2025-01-{b:02d}T10:00:00.000"), (0, at(1), "2025-03-01T10:00:00.000"), (b, at(b), "2025-02-01 09:00:00")]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"b={b:02d}"))
+    df = reports.daily_counts_stream(spark, str(tmp_path / "in" / "*" / "*.parquet"), spark.createDataFrame([], schema).schema,
+                                     str(tmp_path / "out"))
+    assert sorted(map(tuple, df.collect())) == [(dt.date(2025, 1, 10), 1), (dt.date(2025, 2, 1), 10)]
+    state = [spark.read.parquet(str(p)).count() for p in (tmp_path / "out" / "state").glob("v=*")]
+    assert len(state) == 10 and sum(state) < 40
