@@ -300,3 +300,31 @@ def test_knn_compares_a_falling_share_of_pairs(spark):
         visits = neighbours.visits_per_group(neighbours._bounded(assigned, groups, 5), groups)
         shares.append((visits * groups.rows).sum() / n ** 2)
     assert shares[1] < shares[0] / 2
+
+
+def test_groups_to_visit_are_found_without_looking_at_every_group():
+    rng = np.random.default_rng(5)
+    centres = np.repeat(rng.normal(size=(300, 6)) * 50, 2, axis=0)
+    groups = neighbours.Groups(centres)
+    own = rng.integers(0, len(centres), 3000)
+    points = centres[own] + rng.normal(size=(3000, 6))
+    groups.rows = np.bincount(own, minlength=len(centres))
+    for g in np.unique(own):
+        groups.low[g], groups.high[g] = points[own == g].min(0), points[own == g].max(0)
+    bound = rng.exponential(20, 3000)
+    bound[:3] = 0, np.inf, 500
+    gap = np.maximum(np.maximum(groups.low - points[:, None], points[:, None] - groups.high), 0)
+    expected = np.argwhere(((gap ** 2).sum(2) <= bound[:, None] ** 2) & (groups.rows > 0))
+    row, group = groups.within(points, bound, own, None)
+    assert sorted(zip(row, group)) == [tuple(pair) for pair in expected]
+
+
+def test_rows_of_a_group_share_the_search_for_groups(monkeypatch):
+    """Only groups that some row of the own group can reach are compared with single rows."""
+    groups = neighbours.Groups(np.arange(1000.0)[:, None] * [1, 1])
+    groups.rows[:], groups.low, groups.high = 5, groups.centres, groups.centres + 0.1
+    nonzero, compared = np.nonzero, []
+    monkeypatch.setattr(np, "nonzero", lambda cells: compared.append(cells.size * (cells.ndim > 1)) or nonzero(cells))
+    own = np.repeat(np.arange(1000), 5)
+    row, group = groups.within(groups.centres[own], np.full(5000, 1.5), own, None)
+    assert len(row) == 5 * (3 * 998 + 2 * 2) and sum(compared) < 10 * 5000
