@@ -328,3 +328,13 @@ def test_rows_of_a_group_share_the_search_for_groups(monkeypatch):
     own = np.repeat(np.arange(1000), 5)
     row, group = groups.within(groups.centres[own], np.full(5000, 1.5), own, None)
     assert len(row) == 5 * (3 * 998 + 2 * 2) and sum(compared) < 10 * 5000
+
+
+def test_nearest_groups_are_picked_without_sorting_all(monkeypatch):
+    rng = np.random.default_rng(6)
+    points, groups = rng.normal(size=(200, 3)), neighbours.Groups(rng.normal(size=(40, 3)))
+    expected = np.argsort(((points[:, None] - groups.centres) ** 2).sum(2), axis=1)
+    monkeypatch.delattr(np, "argsort")
+    for probes in (8, 50):
+        row, group = groups.within(points, np.ones(200), np.zeros(200, np.int64), probes)
+        assert sorted(zip(row, group)) == sorted((i, g) for i in range(200) for g in expected[i, :probes])
