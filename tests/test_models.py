@@ -78,6 +78,20 @@ def test_trees_are_the_same_however_many_tasks_grow_them(spark, monkeypatch):
     assert T.side_metrics(parts.transform(rows), "_label")["accuracy"] > 0.85
 
 
+def test_trees_of_few_levels_move_no_rows(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(20_000, 3))
+    table = pd.DataFrame(x, columns=list("abc")).assign(_label=(x[:, 0] * x[:, 1] > 0).astype(float))
+    rows = spark.createDataFrame(table).repartition(3).localCheckpoint()
+    learner = trees.BoostedTrees(list("abc"), "_label", trees=2, depth=5, step=0.3, min_rows=3)
+    whole = learner.fit(rows)
+    monkeypatch.setattr(trees, "TASK_ROWS", 2000)
+    monkeypatch.delattr(trees.RDD, "partitionBy")
+    parts = learner.fit(rows)
+    assert [len(t.child) for t in whole.trees] == [len(t.child) for t in parts.trees]
+    scored = [m.transform(rows).orderBy(*"abc").select("probability").collect() for m in (whole, parts)]
+    assert np.allclose(*[[r["probability"][1] for r in s] for s in scored], atol=1e-4)
+
+
 def test_folds_are_balanced():
     y = np.arange(300) % 5 == 0
     fold = T.fold_numbers(y, 3, 7)
